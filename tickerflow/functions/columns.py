@@ -96,3 +96,28 @@ def pearson(x: str | Column, y: str | Column) -> Column:
     value = F.try_divide(F.covar_samp(xs, ys), sx * sy)
     defined = (F.count(xs) >= 2) & (sx > 0) & (sy > 0)
     return F.when(defined, F.least(F.greatest(value, F.lit(-1.0)), F.lit(1.0)))
+
+
+def rank_correlation(rx: str | Column, ry: str | Column) -> Column:
+    """Pearson correlation of two average-tie rank columns, as an aggregate (Spearman's rho).
+
+    Doubled average ranks are integers, so the sums run in exact integer
+    arithmetic (products in 38-digit decimals): a correlation that is zero
+    is exactly zero, and its sign never depends on rounding.  NULL with
+    fewer than two pairs or when either side is constant.
+    """
+    rx, ry = col_or(rx), col_or(ry)
+    both = rx.isNotNull() & ry.isNotNull()
+    a = F.when(both, (rx * 2).cast("long"))
+    b = F.when(both, (ry * 2).cast("long"))
+
+    def dec(c: Column) -> Column:
+        return c.cast("decimal(38,0)")
+
+    n, sa, sb = dec(F.count(a)), dec(F.sum(a)), dec(F.sum(b))
+    sab, saa, sbb = dec(F.sum(a * b)), dec(F.sum(a * a)), dec(F.sum(b * b))
+    num = n * sab - sa * sb
+    va = n * saa - sa * sa
+    vb = n * sbb - sb * sb
+    value = num.cast("double") / F.sqrt(va.cast("double") * vb.cast("double"))
+    return F.when((F.count(a) >= 2) & (va > 0) & (vb > 0), value)
