@@ -303,6 +303,15 @@ def test_sweep_at_five_equals_the_backtest(spark):
     close_all([sweep[5].total_return, sweep[5].sharpe, sweep[5].sortino], [m.total_return, m.sharpe, m.sortino], 1e-12)
 
 
+def test_drawdowns(spark):
+    report = _report(spark, [0.1, -0.2, -0.1, 0.25, 0.1, -0.05])
+    row = {r.portfolio: r for r in portfolio.drawdowns(report).collect()}["strategy"]
+    d = days(6)
+    assert (row.peak_date, row.trough_date, row.recovery_date) == (d[0], d[2], d[4])
+    close_all([row.max_drawdown], [math.exp(-0.3) - 1])
+    assert row.days_under_water == 4
+
+
 # ------------------------------------------------------------ walk-forward
 
 def test_folds_for_600_dates(spark):

@@ -229,3 +229,48 @@ def top_n_sweep(predictions: DataFrame, sizes=range(1, 11)) -> DataFrame:
     return m.select(
         F.col("top_n").cast("int"), "total_return", "cagr", "volatility", "sharpe", "downside_vol", "sortino"
     )
+
+
+def drawdowns(report: DataFrame) -> DataFrame:
+    """Per portfolio: deepest fall of equity below its running peak, with its dates.
+
+    max_drawdown = min(equity / running peak - 1); peak_date is the date of
+    the peak before the trough, trough_date the date of the deepest point,
+    recovery_date the first later date back at or above that peak (NULL if
+    none), and days_under_water the rows from peak to recovery (or to the
+    end).  Runs on the one-row-per-date backtest table.
+    """
+    long = _long(report)
+    w = Window.partitionBy("portfolio").orderBy("date")
+    run = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    long = long.withColumn("peak", F.max("e").over(run)).withColumn("dd", F.col("e") / F.col("peak") - 1)
+    long = long.withColumn("peak_date", F.max(F.when(F.col("e") == F.col("peak"), F.col("date"))).over(run))
+    worst = long.groupBy("portfolio").agg(
+        F.min_by(F.struct("dd", "date", "peak", "peak_date"), F.struct("dd", "date")).alias("w")
+    )
+    worst = worst.select(
+        "portfolio",
+        F.col("w.dd").alias("max_drawdown"),
+        F.col("w.peak_date").alias("peak_date"),
+        F.col("w.date").alias("trough_date"),
+        F.col("w.peak").alias("_peak"),
+    )
+    after = long.join(worst.select("portfolio", "trough_date", "_peak"), "portfolio").where(
+        (F.col("date") > F.col("trough_date")) & (F.col("e") >= F.col("_peak"))
+    )
+    recovery = after.groupBy("portfolio").agg(F.min("date").alias("recovery_date"))
+    out = worst.join(recovery, "portfolio", "left")
+    bounds = out.select("portfolio", F.col("peak_date").alias("_from"), "recovery_date")
+    span = long.join(bounds, "portfolio").where(
+        (F.col("date") > F.col("_from"))
+        & (F.col("recovery_date").isNull() | (F.col("date") <= F.col("recovery_date")))
+    )
+    under = span.groupBy("portfolio").agg(F.count(F.lit(1)).alias("days_under_water"))
+    return out.drop("_peak").join(under, "portfolio", "left").select(
+        "portfolio",
+        "max_drawdown",
+        "peak_date",
+        "trough_date",
+        "recovery_date",
+        F.coalesce("days_under_water", F.lit(0)).cast("bigint").alias("days_under_water"),
+    )

@@ -41,6 +41,11 @@ def reversal_portfolio(spark: SparkSession, data_dir: str, top_n: int = 5) -> Da
     return ops.backtest(reversal_rows(inputs.clean_panel(spark, data_dir)), top_n)
 
 
+def drawdown_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Maximum drawdown of the reversal strategy and its benchmark, with peak, trough and recovery."""
+    return ops.drawdowns(reversal_portfolio(spark, data_dir))
+
+
 def backtest_job(spark: SparkSession, predictions: DataFrame, out_dir: str, top_n: int = 5) -> DataFrame:
     """Write the daily backtest table and its metrics under ``out_dir``; return the daily table."""
     daily_path = os.path.join(out_dir, "backtest")
