@@ -100,8 +100,9 @@ def with_macd(panel: DataFrame, fast: int = 12, slow: int = 26, signal: int = 9)
 
     ``e[0] = x[0]``, ``e[t] = (1 - a) e[t-1] + a x[t]`` with ``a = 2/(span+1)``.
     One ``applyInPandas`` pass per ticker computes all three recurrences; the
-    other panel columns ride along so no join is needed afterwards, and the
-    output stays hash-partitioned by ticker for the windows that follow.
+    other panel columns ride along, so no join is needed afterwards.  Placed
+    right after a ticker window (the clean panel's forward fill) its input is
+    already clustered and sorted by ticker and the pass adds no shuffle.
     Close must be non-null (the clean panel guarantees it).
 
     The per-group function refers to nothing outside itself, so it is
@@ -131,10 +132,18 @@ def with_macd(panel: DataFrame, fast: int = 12, slow: int = 26, signal: int = 9)
 
 
 def with_time_series_features(panel: DataFrame) -> DataFrame:
-    """All per-ticker features of the feature matrix on a clean panel."""
+    """All per-ticker features of the feature matrix on a clean panel.
+
+    The grouped EMA pass needs its input clustered and sorted by ticker.  A
+    clean panel computed in the same plan already is (its forward fill is a
+    ticker window), so the pass adds no shuffle there; a panel that already
+    carries the EMA columns (a stored clean stage) skips it.  Python sees
+    only the narrow panel columns, never the window outputs.
+    """
+    if "macd_histogram" not in panel.columns:
+        panel = with_macd(panel)
     return (
-        panel.transform(with_macd)
-        .transform(with_log_return)
+        panel.transform(with_log_return)
         .transform(with_forward_return)
         .transform(with_price_to_sma)
         .transform(with_volatility)

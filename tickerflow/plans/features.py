@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tickerflow.operators import features as ops
 from tickerflow.operators import walk_forward as wf
+from tickerflow.operators.indicators import with_macd
 from tickerflow.plans import inputs
 from tickerflow.sources import tables
 from tickerflow.sources.stage import input_fingerprint, is_complete, run_folder, write_table
@@ -44,7 +45,8 @@ def stored_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     path = os.path.join(folder, "feature_matrix")
     if not is_complete(spark, path):
         clean_path = os.path.join(folder, "clean_panel")
-        write_table(inputs.clean_panel(spark, data_dir), clean_path)
+        # The EMA pass rides on the clean panel's ticker window, so it costs no shuffle here.
+        write_table(with_macd(inputs.clean_panel(spark, data_dir)), clean_path)
         sent_path = os.path.join(folder, "daily_sentiment")
         write_table(inputs.macro_sentiment(spark, data_dir), sent_path)
         feature_matrix_job(spark, spark.read.parquet(clean_path), spark.read.parquet(sent_path), path)
