@@ -19,6 +19,7 @@ from tickerflow.operators.upsert import merge_bars, read_current_bars
 from tickerflow.plans import inputs
 from tickerflow.plans.features import feature_matrix
 from tickerflow.sources import tables
+from tickerflow.sources.stage import read_stage, write_stage
 from tickerflow.streaming import feeds
 from tickerflow.streaming.incremental import arrival_cutoffs, last_run, update_feature_matrix
 
@@ -123,3 +124,28 @@ def test_sentiment_of_a_story_follows_its_earliest_delivery(spark):
     df = spark.createDataFrame(rows, "headline_id long, published string, title string, received_at timestamp")
     clean, _ = news.clean_headlines(df)
     assert [(r.date, r.title) for r in clean.collect()] == [(dt.date(2021, 3, 2), "Stocks plunge")]
+
+
+def test_stage_tables_round_trip_as_csv_and_parquet(spark, data_root, tmp_path):
+    folder = data_dir(data_root, "sf0.001")
+    clean = bars_ops.clean_panel(tables.price_bars(spark, folder))
+    schema = clean.schema
+    for fmt in ("csv", "parquet"):
+        path = str(tmp_path / fmt)
+        write_stage(clean, path, fmt)
+        back = read_stage(spark, path, schema, fmt)
+        assert_same_rows(back.toPandas(), clean.toPandas(), ["ticker", "date"], rel=1e-12)
+    try:
+        read_stage(spark, str(tmp_path / "missing"), schema)
+    except FileNotFoundError:
+        pass
+    else:
+        raise AssertionError("a missing stage table must be an error")
+
+
+def test_deny_list_selects_the_sixteen_features(spark, data_root):
+    from tickerflow import FEATURES
+    from tickerflow.operators.walk_forward import feature_columns
+
+    matrix = feature_matrix(spark, data_dir(data_root, "sf0.001"))
+    assert feature_columns(matrix) == list(FEATURES)

@@ -107,6 +107,19 @@ def assign_folds(matrix: DataFrame, calendar: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------------ forests
 
+# Columns that are never model inputs: keys, prices, volume, returns and targets.
+NOT_FEATURES = ("date", "ticker", "close", "high", "low", "open", "volume", "target", "target_fwd_return", "log_return")
+
+
+def feature_columns(matrix: DataFrame, exclude=NOT_FEATURES) -> list[str]:
+    """Every matrix column outside the deny-list, in column order.
+
+    Note that any extra vendor column would become a feature this way; the
+    fitting functions therefore default to the explicit sixteen ``FEATURES``.
+    """
+    return [c for c in matrix.columns if c not in set(exclude)]
+
+
 def assembler(features=FEATURES) -> VectorAssembler:
     return VectorAssembler(inputCols=list(features), outputCol="features", handleInvalid="error")
 

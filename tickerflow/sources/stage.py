@@ -106,3 +106,35 @@ def materialize(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     """
     write_table(df, path)
     return spark.read.parquet(path)
+
+
+def write_stage(df: DataFrame, path: str, fmt: str = "parquet") -> None:
+    """Overwrite a stage table as Parquet (default) or as headed CSV, as older stages exchange it."""
+    writer = df.write.mode("overwrite")
+    if fmt == "csv":
+        writer.option("header", True).csv(path)
+    elif fmt == "parquet":
+        writer.parquet(path)
+    else:
+        raise ValueError(f"unknown stage format {fmt!r}")
+
+
+def read_stage(spark: SparkSession, path: str, schema, fmt: str = "parquet") -> DataFrame:
+    """Read a stage table with a declared schema; headed CSV columns are matched by name.
+
+    A missing table is an error, as a stage cannot run without its input.
+    """
+    if not path_exists(spark, path):
+        raise FileNotFoundError(f"stage table {path} does not exist")
+    if fmt == "csv":
+        return (
+            spark.read.schema(schema)
+            .option("header", True)
+            .option("escape", '"')
+            .option("multiLine", True)
+            .option("enforceSchema", False)
+            .csv(path)
+        )
+    if fmt == "parquet":
+        return spark.read.schema(schema).parquet(path)
+    raise ValueError(f"unknown stage format {fmt!r}")
