@@ -14,6 +14,7 @@ row-group statistics skip the rest).
 
 from __future__ import annotations
 
+import math
 import os
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -40,9 +41,15 @@ class ForestSettings:
     min_instances_per_node: int = 20
     feature_subset_strategy: str = "sqrt"
     seed: int = 42
-    # Execution settings: memory for one pass's node statistics (more nodes
-    # split per pass over the data) does not change the fitted forest.
+    # Execution settings.  Memory for one pass's node statistics (more nodes
+    # split per pass over the data) does not change the fitted forest.  Rows
+    # per training task sets how many partitions a fold's training rows take:
+    # every partition sends its own statistics for every open node on every
+    # pass, so small training sets fit fastest in few partitions while folds
+    # run side by side.  Bootstrap draws are seeded per partition, so keeping
+    # this fixed keeps a run reproducible.
     node_memory_mb: int = 1024
+    rows_per_task: int = 250_000
 
 
 def trading_calendar(matrix: DataFrame) -> DataFrame:
@@ -154,14 +161,14 @@ class FoldResult:
 
 def _fit_one(spark: SparkSession, matrix: DataFrame, f, model_dir: str, settings: ForestSettings, features) -> FoldResult:
     path = os.path.join(model_dir, f"fold={f['fold']}")
-    train = assembler(features).transform(rows_between(matrix, f["train_start"], f["train_end"]))
+    rows = rows_between(matrix, f["train_start"], f["train_end"])
+    train_rows = rows.count()
     test_rows = rows_between(matrix, f["test_start"], f["test_end"]).count()
     try:
         model = RandomForestRegressionModel.load(path)
-        train_rows = train.count()
     except Exception:
-        train = train.select("features", "target").cache()
-        train_rows = train.count()
+        tasks = max(1, math.ceil(train_rows / settings.rows_per_task))
+        train = assembler(features).transform(rows).select("features", "target").coalesce(tasks).cache()
         model = forest(settings).fit(train)
         train.unpersist()
         model.write().overwrite().save(path)
@@ -184,7 +191,8 @@ def fit_folds(
     matrix should already be a stored table: every fold scans it by date.
     Folds are independent, so up to ``parallelism`` fits are submitted
     concurrently from driver threads (as Spark ML's own tuning estimators
-    do); each fit is itself a distributed job.  Folds whose forest is already
+    do); each fit is itself a distributed job over ceil(rows / rows_per_task)
+    partitions of its training rows.  Folds whose forest is already
     saved are loaded instead of refitted, so a stopped run resumes.
     """
     if not folds:
