@@ -145,6 +145,65 @@ def test_cross_sectional_z_needs_two_returns_and_spread(spark):
     assert got[("A", 2)] is None and got[("A", 3)] is None
 
 
+def test_split_plan_equals_the_window_plan_on_a_hot_date(spark):
+    # One date holds most rows, with long runs of tied values and some NULLs,
+    # so its range pieces cut through tie groups' neighbourhoods.
+    rows = []
+    for i in range(3000):
+        x = None if i % 97 == 0 else float(i % 40) if i % 3 else float(i) / 7.0
+        rows.append((f"T{i:04d}", D0, x))
+    for d in range(1, 6):
+        for i in range(d + 1):
+            rows.append((f"T{i:04d}", D0 + dt.timedelta(d), None if i == 0 else float(i % 2)))
+    rows.append(("T0000", D0 + dt.timedelta(9), None))
+    df = spark.createDataFrame(rows, "ticker string, date date, target_fwd_return double").withColumn(
+        "log_return", F.col("target_fwd_return")
+    )
+    window = cross_section.with_cross_sectional_z(cross_section.with_rank_target(df))
+    split = cross_section.with_cross_sectional_z(cross_section.with_rank_target(df, split=True), split=True)
+    assert split.columns == window.columns
+    w = {(r.ticker, r.date): r for r in window.collect()}
+    s = {(r.ticker, r.date): r for r in split.collect()}
+    assert w.keys() == s.keys() and len(s) == len(rows)
+    for k, a in w.items():
+        b = s[k]
+        assert a.target == b.target, (k, a, b)
+        if a.cross_sectional_z is None:
+            assert b.cross_sectional_z is None, (k, a, b)
+        else:
+            assert math.isclose(a.cross_sectional_z, b.cross_sectional_z, rel_tol=1e-9, abs_tol=1e-12)
+    ranked = cross_section.split_average_rank(df, "target_fwd_return", ["date"], "r", "n", parts=16)
+    assert ranked.where(F.col("target_fwd_return").isNotNull() & F.col("r").isNull()).count() == 0
+    assert cross_section.split_needed(df, limit=2999) and not cross_section.split_needed(df, limit=3000)
+
+
+def test_split_rank_ic_equals_the_window_rank_ic(spark):
+    # Made-up predictions: one crowded date with tied predictions and targets,
+    # a few small dates, a one-row date and NULL targets.
+    rnd = random.Random(7)
+    rows = []
+    for i in range(2000):
+        rows.append((f"T{i:04d}", D0, float(rnd.randint(0, 30)), None if i % 50 == 0 else rnd.random()))
+    for d in range(1, 8):
+        for i in range(d):
+            rows.append((f"T{i:04d}", D0 + dt.timedelta(d), float(i % 3), float((i * 7) % 5)))
+    df = spark.createDataFrame(rows, "ticker string, date date, prediction double, target double")
+    window = {r.date: r for r in evaluation.daily_ic(df, split=False).collect()}
+    split = {r.date: r for r in evaluation.daily_ic(df, split=True).collect()}
+    assert window.keys() == split.keys() and D0 in split
+    for d, a in window.items():
+        assert a.rows == split[d].rows and math.isclose(a.ic, split[d].ic, rel_tol=1e-12, abs_tol=1e-15)
+
+    matrix = df.withColumn("f1", F.col("prediction")).withColumn("f2", F.col("target") * 2)
+    fw = {r.feature: r for r in evaluation.feature_ic(matrix, features=("f1", "f2"), split=False).collect()}
+    fs = {r.feature: r for r in evaluation.feature_ic(matrix, features=("f1", "f2"), split=True).collect()}
+    assert fw.keys() == fs.keys() == {"f1", "f2"}
+    for k, a in fw.items():
+        b = fs[k]
+        assert a.ic_days == b.ic_days and math.isclose(a.mean_ic, b.mean_ic, rel_tol=1e-12, abs_tol=1e-15)
+        assert a.ic_hit_rate == b.ic_hit_rate
+
+
 def test_rank_correlation_example(spark):
     df = spark.createDataFrame([(1.0, 1.0), (2.0, 3.0), (2.0, 2.0), (4.0, 4.0)], "p double, t double").withColumn("k", F.lit(1))
     ranked = df.select("k", average_rank("p", ["k"]).alias("rp"), average_rank("t", ["k"]).alias("rt"))

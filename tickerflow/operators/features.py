@@ -66,10 +66,13 @@ def with_interactions(panel: DataFrame) -> DataFrame:
     )
 
 
-def feature_rows(clean: DataFrame, sentiment: DataFrame) -> DataFrame:
-    """Every clean-panel row with all 26 columns plus ``_matched`` (sentiment found), before the drop."""
+def feature_rows(clean: DataFrame, sentiment: DataFrame, split_dates: bool = False) -> DataFrame:
+    """Every clean-panel row with all 26 columns plus ``_matched`` (sentiment found), before the drop.
+
+    ``split_dates`` picks the cross-sectional plan for dates too large for one task.
+    """
     ts = with_time_series_features(clean)
-    xs = ts.transform(with_rank_target).transform(with_cross_sectional_z)
+    xs = with_cross_sectional_z(with_rank_target(ts, split=split_dates), split=split_dates)
     sent = sentiment.select("date", *SENTIMENT_COLUMNS).withColumn("_matched", F.lit(True))
     joined = xs.join(sent, "date", "left")
     out = fill_neutral_sentiment(joined).transform(with_interactions)
@@ -81,8 +84,8 @@ def complete_rows(rows: DataFrame) -> DataFrame:
     return rows.dropna(subset=list(FEATURE_MATRIX_COLUMNS)).select(*FEATURE_MATRIX_COLUMNS)
 
 
-def feature_matrix(clean: DataFrame, sentiment: DataFrame) -> DataFrame:
-    return complete_rows(feature_rows(clean, sentiment))
+def feature_matrix(clean: DataFrame, sentiment: DataFrame, split_dates: bool = False) -> DataFrame:
+    return complete_rows(feature_rows(clean, sentiment, split_dates))
 
 
 # -------------------------------------------------------------- join audits

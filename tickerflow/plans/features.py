@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tickerflow.operators import features as ops
 from tickerflow.operators import walk_forward as wf
+from tickerflow.operators.cross_section import split_needed
 from tickerflow.operators.indicators import with_macd
 from tickerflow.plans import inputs
 from tickerflow.sources import tables
@@ -29,10 +30,11 @@ def feature_matrix_job(spark: SparkSession, clean: DataFrame, sentiment: DataFra
 
     The matrix is range-partitioned and sorted by date on write, so a later
     scan of a date window (a walk-forward fold) reads only the files and
-    row groups whose statistics overlap it.
+    row groups whose statistics overlap it.  The cross-sectional columns
+    use the split plan when some date of ``clean`` is too large for one task.
     """
     ops.report_merge_audit(ops.merge_audit(clean, sentiment).first())
-    matrix = ops.feature_matrix(clean, sentiment)
+    matrix = ops.feature_matrix(clean, sentiment, split_dates=split_needed(clean))
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     write_table(matrix.repartitionByRange(parts, "date").sortWithinPartitions("date", "ticker"), out_path)
     return spark.read.parquet(out_path)

@@ -60,9 +60,9 @@ def bollinger_width(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rank_target(spark: SparkSession, data_dir: str) -> DataFrame:
     p = _panel(spark, data_dir).transform(ind.with_log_return).transform(ind.with_forward_return)
-    return p.transform(xs.with_rank_target).select("ticker", "date", "target_fwd_return", "target")
+    return xs.with_rank_target(p, split=xs.split_needed(p)).select("ticker", "date", "target_fwd_return", "target")
 
 
 def cross_sectional_z(spark: SparkSession, data_dir: str) -> DataFrame:
-    p = _panel(spark, data_dir).transform(ind.with_log_return).transform(xs.with_cross_sectional_z)
-    return p.select("ticker", "date", "cross_sectional_z")
+    p = _panel(spark, data_dir).transform(ind.with_log_return)
+    return xs.with_cross_sectional_z(p, split=xs.split_needed(p)).select("ticker", "date", "cross_sectional_z")
