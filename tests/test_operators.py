@@ -204,6 +204,40 @@ def test_split_rank_ic_equals_the_window_rank_ic(spark):
         assert a.ic_hit_rate == b.ic_hit_rate
 
 
+def test_split_backtest_equals_the_window_backtest(spark):
+    # Made-up predictions: a crowded date with tied predictions, NULL
+    # predictions, volatilities and forward returns, a date without any
+    # prediction, a date whose picks have no forward return, and small dates.
+    rnd = random.Random(11)
+    rows = []
+    for i in range(1500):
+        pred = None if i % 31 == 0 else float(rnd.randint(0, 20))
+        vol = None if i % 97 == 5 else 0.01 + rnd.random() / 10
+        fwd = None if i % 43 == 0 else rnd.gauss(0, 0.02)
+        rows.append((f"T{i:04d}", D0, pred, vol, fwd))
+    rows += [(f"T{i:04d}", D0 + dt.timedelta(1), None, 0.02, 0.01 * i) for i in range(4)]
+    rows += [(f"T{i:04d}", D0 + dt.timedelta(2), float(i), 0.02, None if i >= 2 else 0.01) for i in range(9)]
+    for d in range(3, 8):
+        rows += [(f"T{i:04d}", D0 + dt.timedelta(d), float((i * d) % 4), 0.01 * (i + 1), 0.001 * i - 0.002) for i in range(d)]
+    df = spark.createDataFrame(
+        rows, "ticker string, date date, prediction double, volatility_14d double, target_fwd_return double"
+    )
+    for top_n in (5, 1):
+        window = {r.date: r for r in portfolio.backtest(df, top_n, split=False).collect()}
+        split = {r.date: r for r in portfolio.backtest(df, top_n, split=True).collect()}
+        assert window.keys() == split.keys()
+        for d, a in window.items():
+            b = split[d]
+            for c in ("strategy_return", "benchmark_return", "strategy_equity", "benchmark_equity"):
+                if a[c] is None:
+                    assert b[c] is None, (d, c, a, b)
+                else:
+                    assert math.isclose(a[c], b[c], rel_tol=1e-12, abs_tol=1e-15), (d, c, a, b)
+    picks = portfolio.top_picks(df, 5).where("is_top_pick").select("date", "ticker", "daily_rank")
+    split_picks = portfolio.split_top_picks(df, 5).select("date", "ticker", "daily_rank")
+    assert sorted(picks.collect()) == sorted(split_picks.collect())
+
+
 def test_rank_correlation_example(spark):
     df = spark.createDataFrame([(1.0, 1.0), (2.0, 3.0), (2.0, 2.0), (4.0, 4.0)], "p double, t double").withColumn("k", F.lit(1))
     ranked = df.select("k", average_rank("p", ["k"]).alias("rp"), average_rank("t", ["k"]).alias("rt"))

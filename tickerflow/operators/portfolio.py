@@ -1,6 +1,7 @@
 """Portfolio analytics over a predictions table: picks, weights, returns, metrics.
 
-One shuffle by date serves ranking, weighting and the daily aggregate; the
+One shuffle by date serves ranking, weighting and the daily aggregate (or,
+for a date too large for one task, salted slices pick candidates first); the
 daily table (one row per date, bounded by the calendar) is then compounded
 with an ordered window and summarised by one aggregate.  Strategy and
 benchmark are handled as rows of one long (portfolio, date, return) table so
@@ -18,6 +19,8 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickerflow.operators.cross_section import split_needed
+
 PERIODS_PER_YEAR = 252
 VOL_FLOOR = 1e-6
 NO_LOSS_DOWNSIDE = 1e-9
@@ -64,8 +67,61 @@ def equity_curves(daily: DataFrame, keys=()) -> DataFrame:
     ).select(*keys, "date", "strategy_return", "benchmark_return", "strategy_equity", "benchmark_equity")
 
 
-def backtest(predictions: DataFrame, top_n: int | str = 5, keys=()) -> DataFrame:
-    """Predictions to the daily backtest table: returns and equity curves per date."""
+def split_top_picks(predictions: DataFrame, top_n: int | str = 5, keys=()) -> DataFrame:
+    """Only the picks of ``top_picks`` (with their daily_rank), for dates too large for one task.
+
+    Each date is cut into slices by a hash of the ticker; a slice keeps its
+    own best ``top_n`` rows, so a date leaves at most ``top_n`` candidates
+    per slice, and the final ranking by date runs on candidates only.  The
+    order is the same (descending prediction, then ticker), so for a table
+    with one row per (ticker, date) the picks are the same rows.
+    """
+    slices = int(predictions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n = F.col(top_n) if isinstance(top_n, str) else F.lit(top_n)
+    order = [F.desc_nulls_last("prediction"), F.asc("ticker")]
+    rows = predictions.where(F.col("prediction").isNotNull()).withColumn(
+        "_slice", F.pmod(F.xxhash64("ticker"), F.lit(slices))
+    )
+    local = Window.partitionBy(*keys, "date", "_slice").orderBy(*order)
+    candidates = rows.withColumn("_r", F.row_number().over(local)).where(F.col("_r") <= n).drop("_slice", "_r")
+    final = Window.partitionBy(*keys, "date").orderBy(*order)
+    ranked = candidates.withColumn("daily_rank", F.row_number().over(final).cast("int"))
+    return ranked.where(F.col("daily_rank") <= n).withColumn("is_top_pick", F.lit(True))
+
+
+def split_daily_returns(predictions: DataFrame, top_n: int | str = 5, keys=()) -> DataFrame:
+    """``daily_returns`` of the top-N inverse-volatility portfolio without sorting a whole date.
+
+    Weights and the strategy sum come from the picks alone (unpicked rows
+    weigh 0); the benchmark mean and the count of forward returns come from a
+    partial aggregate over every row.  A date whose picks give no product
+    still earns 0 when some unpicked row has a forward return, as in the
+    row-level sum.
+    """
+    weighted = inverse_vol_weights(split_top_picks(predictions, top_n, keys), keys)
+    strategy = weighted.groupBy(*keys, "date").agg(
+        F.sum(F.col("position") * F.col("target_fwd_return")).alias("_s"),
+        F.count("target_fwd_return").alias("_pf"),
+    )
+    bench = predictions.groupBy(*keys, "date").agg(
+        F.avg("target_fwd_return").alias("benchmark_return"), F.count("target_fwd_return").alias("_af")
+    )
+    daily = bench.join(strategy, [*keys, "date"], "left")
+    unpicked_returns = F.col("_af") - F.coalesce(F.col("_pf"), F.lit(0))
+    value = F.coalesce(F.col("_s"), F.when(unpicked_returns > 0, F.lit(0.0)))
+    return daily.select(*keys, "date", value.alias("strategy_return"), "benchmark_return")
+
+
+def backtest(predictions: DataFrame, top_n: int | str = 5, keys=(), split: bool | None = None) -> DataFrame:
+    """Predictions to the daily backtest table: returns and equity curves per date.
+
+    ``split=None`` measures the largest date first and uses the split plan
+    beyond ``HOT_DATE_ROWS`` rows.
+    """
+    if split is None:
+        split = split_needed(predictions, keys=[*keys, "date"])
+    if split:
+        return equity_curves(split_daily_returns(predictions, top_n, keys), keys)
     picks = top_picks(predictions, top_n, keys)
     return equity_curves(daily_returns(inverse_vol_weights(picks, keys), keys), keys)
 
