@@ -205,13 +205,13 @@ def test_split_rank_ic_equals_the_window_rank_ic(spark):
 
 
 def test_split_backtest_equals_the_window_backtest(spark):
-    # Made-up predictions: a crowded date with tied predictions, NULL
+    # Made-up predictions: a crowded date with tied and NaN predictions, NULL
     # predictions, volatilities and forward returns, a date without any
     # prediction, a date whose picks have no forward return, and small dates.
     rnd = random.Random(11)
     rows = []
     for i in range(1500):
-        pred = None if i % 31 == 0 else float(rnd.randint(0, 20))
+        pred = None if i % 31 == 0 else float("nan") if i % 211 == 3 else float(rnd.randint(0, 20))
         vol = None if i % 97 == 5 else 0.01 + rnd.random() / 10
         fwd = None if i % 43 == 0 else rnd.gauss(0, 0.02)
         rows.append((f"T{i:04d}", D0, pred, vol, fwd))
@@ -237,6 +237,19 @@ def test_split_backtest_equals_the_window_backtest(spark):
     split_picks = portfolio.split_top_picks(df, 5).select("date", "ticker", "daily_rank")
     assert sorted(picks.collect()) == sorted(split_picks.collect())
 
+    cols = ["date", "ticker", "daily_rank", "is_top_pick", "position"]
+    window_rows = portfolio.inverse_vol_weights(portfolio.top_picks(df, 5)).select(*cols).collect()
+    split_rows = portfolio.inverse_vol_weights(portfolio.top_picks(df, 5, split=True), split=True).select(*cols).collect()
+    assert len(window_rows) == len(split_rows) == len(rows)
+    by_key = {(r.date, r.ticker): r for r in split_rows}
+    for a in window_rows:
+        b = by_key[(a.date, a.ticker)]
+        assert (a.daily_rank, a.is_top_pick) == (b.daily_rank, b.is_top_pick), (a, b)
+        if a.position is None:
+            assert b.position is None, (a, b)
+        else:
+            assert math.isclose(a.position, b.position, rel_tol=1e-12, abs_tol=1e-15), (a, b)
+
 
 def test_rank_correlation_example(spark):
     df = spark.createDataFrame([(1.0, 1.0), (2.0, 3.0), (2.0, 2.0), (4.0, 4.0)], "p double, t double").withColumn("k", F.lit(1))

@@ -19,7 +19,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickerflow.operators.cross_section import split_needed
+from tickerflow.operators.cross_section import split_average_rank, split_needed
 
 PERIODS_PER_YEAR = 252
 VOL_FLOOR = 1e-6
@@ -27,24 +27,54 @@ NO_LOSS_DOWNSIDE = 1e-9
 CAPITAL_MIN, CAPITAL_MAX = 1_000.0, 100_000_000.0
 
 
-def top_picks(predictions: DataFrame, top_n: int | str = 5, keys=()) -> DataFrame:
+def pick_order_key(prediction: str = "prediction", ticker: str = "ticker"):
+    """One ascending sort key for the pick order: descending prediction (NaN
+    first, NULL last), then ticker."""
+    p = F.col(prediction)
+    return F.struct(
+        p.isNull().alias("missing"),
+        F.when(F.isnan(p), F.lit(0)).otherwise(F.lit(1)).alias("finite"),
+        (-p).alias("negated"),
+        F.col(ticker).alias("ticker"),
+    )
+
+
+def top_picks(predictions: DataFrame, top_n: int | str = 5, keys=(), split: bool = False) -> DataFrame:
     """daily_rank (ordinal, descending prediction, ties to the earlier ticker, NULLs last)
-    and is_top_pick (rank <= top_n with a prediction)."""
-    w = Window.partitionBy(*keys, "date").orderBy(F.desc_nulls_last("prediction"), F.asc("ticker"))
+    and is_top_pick (rank <= top_n with a prediction).
+
+    ``split=True`` ranks each date in range pieces instead of one window; it
+    needs one row per (ticker, date), where the ordinal rank of the pick
+    order is its average-tie rank.
+    """
     n = F.col(top_n) if isinstance(top_n, str) else F.lit(top_n)
-    return predictions.withColumn("daily_rank", F.row_number().over(w).cast("int")).withColumn(
-        "is_top_pick", (F.col("daily_rank") <= n) & F.col("prediction").isNotNull()
-    )
+    if split:
+        keyed = predictions.withColumn("_order", pick_order_key())
+        ranked = split_average_rank(keyed, "_order", [*keys, "date"], "_rank", "_count")
+        with_rank = ranked.withColumn("daily_rank", F.col("_rank").cast("int")).drop("_order", "_rank", "_count")
+    else:
+        w = Window.partitionBy(*keys, "date").orderBy(F.desc_nulls_last("prediction"), F.asc("ticker"))
+        with_rank = predictions.withColumn("daily_rank", F.row_number().over(w).cast("int"))
+    return with_rank.withColumn("is_top_pick", (F.col("daily_rank") <= n) & F.col("prediction").isNotNull())
+
 
+def inverse_vol_weights(picks: DataFrame, keys=(), split: bool = False) -> DataFrame:
+    """position = (1/(vol + 1e-6)) / the date's sum for picks, 0 otherwise.
 
-def inverse_vol_weights(picks: DataFrame, keys=()) -> DataFrame:
-    """position = (1/(vol + 1e-6)) / the date's sum for picks, 0 otherwise."""
+    ``split=True`` takes the date sums from a partial aggregate joined back
+    by date instead of a window over the whole date.
+    """
     inv = F.when(F.col("is_top_pick"), 1.0 / (F.col("volatility_14d") + VOL_FLOOR)).otherwise(F.lit(0.0))
-    total = F.sum("_inv").over(Window.partitionBy(*keys, "date"))
+    with_inv = picks.withColumn("_inv", inv)
+    if split:
+        sums = with_inv.groupBy(*keys, "date").agg(F.sum("_inv").alias("_total"))
+        with_inv = with_inv.join(sums, [*keys, "date"], "left").select(*with_inv.columns, "_total")
+        total = F.col("_total")
+    else:
+        total = F.sum("_inv").over(Window.partitionBy(*keys, "date"))
     return (
-        picks.withColumn("_inv", inv)
-        .withColumn("position", F.when(total > 0, F.col("_inv") / total).otherwise(F.lit(0.0)))
-        .drop("_inv")
+        with_inv.withColumn("position", F.when(total > 0, F.col("_inv") / total).otherwise(F.lit(0.0)))
+        .drop("_inv", "_total")
     )
 
 
