@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
 from tickerflow import FEATURES
+from tickerflow.operators import cross_section as xs
 from tickerflow.operators import diagnostics, evaluation
+from tickerflow.operators import indicators as ind
 from tickerflow.operators import walk_forward as wf
 from tickerflow.operators.news import title_normal_form
 from tickerflow.plans import diagnostics as diag_jobs
@@ -95,3 +97,19 @@ def test_walk_forward_outputs_keep_their_laws(spark, data_root, tmp_path):
         assert test_rows[r.fold] == r["count"]
     by_fold = evaluation.ic_by_fold(preds).collect()
     assert len(by_fold) == len(folds) and all(r.ic_days <= r.test_dates for r in by_fold)
+
+
+def test_split_cross_section_equals_the_window_plan_on_the_tables(spark, data_root):
+    for name in ("sf0.01", "odd"):
+        folder = data_dir(data_root, name)
+        panel = inputs.clean_panel(spark, folder).transform(ind.with_log_return).transform(ind.with_forward_return)
+        window = xs.with_cross_sectional_z(xs.with_rank_target(panel))
+        split = xs.with_cross_sectional_z(xs.with_rank_target(panel, split=True), split=True)
+        assert split.columns == window.columns
+        w = {(r.ticker, r.date): (r.target, r.cross_sectional_z) for r in window.collect()}
+        s = {(r.ticker, r.date): (r.target, r.cross_sectional_z) for r in split.collect()}
+        assert w.keys() == s.keys()
+        for k, (t, z) in w.items():
+            t2, z2 = s[k]
+            assert t == t2, (name, k)
+            assert (z is None and z2 is None) or math.isclose(z, z2, rel_tol=1e-9, abs_tol=1e-12), (name, k)
