@@ -94,9 +94,12 @@ def spot_check(spark: SparkSession, data_dir: str, ticker: str | None = None, n:
     fm = stored_feature_matrix(spark, data_dir).select("ticker", "date", "close", "macro_sentiment")
     if ticker is not None:
         return fm.where(F.col("ticker") == ticker).orderBy("date").limit(n).select("date", "close", "macro_sentiment")
-    first = fm.withColumn("_rn", F.row_number().over(Window.partitionBy("ticker").orderBy("date"))).where(F.col("_rn") <= n)
-    smallest = first.withColumn("_min", F.min("ticker").over(Window.partitionBy()))
-    return smallest.where(F.col("ticker") == F.col("_min")).select("date", "close", "macro_sentiment")
+    # The smallest ticker comes from a partial-aggregated minimum (one row),
+    # met by an equi-join, so only that ticker's rows reach the date window.
+    smallest = fm.agg(F.min("ticker").alias("ticker"))
+    rows = fm.join(smallest, "ticker")
+    first = rows.withColumn("_rn", F.row_number().over(Window.partitionBy("ticker").orderBy("date"))).where(F.col("_rn") <= n)
+    return first.select("date", "close", "macro_sentiment")
 
 
 def trading_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
