@@ -73,13 +73,19 @@ def _chunks(texts) -> Iterator[tuple[int, pa.Array]]:
         begin += len(chunk)
 
 
-def split_words(texts: pa.Array, word_bytes: np.ndarray = NOT_BLANK) -> Words:
-    """Split each text into maximal runs of ``word_bytes``; a null text has no words."""
-    texts = texts.fill_null("").cast(pa.large_string())
+def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The UTF-8 bytes of all rows one after another, and the rows + 1 edges; no row may be null."""
+    texts = texts.cast(pa.large_string())
     edges = np.frombuffer(texts.buffers()[1], dtype=np.int64, count=len(texts) + 1 + texts.offset)[texts.offset :]
     raw = texts.buffers()[2]
     data = np.frombuffer(raw, dtype=np.uint8)[edges[0] : edges[-1]] if raw is not None else np.empty(0, np.uint8)
-    data, edges = _LOWER[data], edges - edges[0]
+    return data, edges - edges[0]
+
+
+def split_words(texts: pa.Array, word_bytes: np.ndarray = NOT_BLANK) -> Words:
+    """Split each text into maximal runs of ``word_bytes``; a null text has no words."""
+    data, edges = text_bytes(texts.fill_null(""))
+    data = _LOWER[data]
     inside = np.zeros(len(data) + 2, dtype=bool)
     inside[1:-1] = word_bytes[data]
     starts = inside[1:] & ~inside[:-1]
