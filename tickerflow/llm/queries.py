@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerflow.llm import byte_bpe, decontamination, near_duplicates
+from tickerflow.llm import byte_bpe, decontamination, near_duplicates, toxicity
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -40,3 +40,12 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         decontamination.is_contaminated().alias("contaminated"),
     )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every text; a quarter of the documents is held out from learning."""
+    docs, labels = table(spark, data_dir, "documents"), table(spark, data_dir, "labels")
+    held_out = toxicity.held_out(F.col("doc_id"))
+    weights = toxicity.fit(docs.where(~held_out), labels.where(~held_out))
+    scored = toxicity.score(docs, weights)
+    return scored.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted"))
