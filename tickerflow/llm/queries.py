@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerflow.llm import byte_bpe, decontamination, near_duplicates, toxicity
+from tickerflow.llm import byte_bpe, decontamination, near_duplicates, toxicity, warc
+from tickerflow.sources.stage import run_folder
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -49,3 +50,18 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     weights = toxicity.fit(docs.where(~held_out), labels.where(~held_out))
     scored = toxicity.score(docs, weights)
     return scored.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages to web archives, equal ones once, and list the records that are read back."""
+    warc.register(spark)
+    path = run_folder(spark, "archives")
+    warc.with_revisits(table(spark, data_dir, "pages")).write.format("warc").mode("append").save(path)
+    page = r"^urn:page:(.+)$"
+    return spark.read.format("warc").load(path).select(
+        F.regexp_extract("record_id", page, 1).cast("long").alias("page_id"),
+        F.col("payload_length").alias("payload_bytes"),
+        "payload_digest",
+        "record_type",
+        F.regexp_extract("refers_to", page, 1).cast("long").alias("refers_to"),
+    )
