@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerflow.llm import byte_bpe, decontamination, near_duplicates, toxicity, warc
+from tickerflow.llm import byte_bpe, decontamination, line_labels, near_duplicates, toxicity, warc
 from tickerflow.sources.stage import run_folder
 
 
@@ -65,3 +65,9 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
         "record_type",
         F.regexp_extract("refers_to", page, 1).cast("long").alias("refers_to"),
     )
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of every text, and whether enough of it is content to keep it."""
+    docs = table(spark, data_dir, "documents")
+    return line_labels.judge(docs, *line_labels.fit(docs, table(spark, data_dir, "labels")))

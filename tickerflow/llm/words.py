@@ -16,6 +16,8 @@ import pyarrow as pa
 
 #: Bytes outside \x09-\x0D and the blank: words between white space.
 NOT_BLANK = np.array([not (b == 0x20 or 0x09 <= b <= 0x0D) for b in range(256)])
+#: Everything but line breaks: the lines that aren't empty.
+NOT_LINE_BREAK = np.arange(256) != 0x0A
 #: Digits, a-z (after lower-casing) and every byte of a character beyond ASCII.
 ALPHANUMERIC = np.array([0x30 <= b <= 0x39 or 0x61 <= b <= 0x7A or b >= 0x80 for b in range(256)])
 
@@ -47,7 +49,7 @@ class Words:
     first: np.ndarray  # int64, rows + 1: words of row i are values[first[i]:first[i + 1]]
     begins: np.ndarray  # int64: byte at which each word begins in ``data``
     ends: np.ndarray  # int64: byte after each word
-    data: np.ndarray  # uint8: the lower-cased bytes of all rows
+    data: np.ndarray  # uint8: the bytes of all rows, lower-cased if asked
     edges: np.ndarray  # int64, rows + 1: byte at which each row begins
 
     @property
@@ -82,10 +84,13 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, edges - edges[0]
 
 
-def split_words(texts: pa.Array, word_bytes: np.ndarray = NOT_BLANK) -> Words:
-    """Split each text into maximal runs of ``word_bytes``; a null text has no words."""
+def split_words(texts: pa.Array, word_bytes: np.ndarray = NOT_BLANK, lower: bool = True) -> Words:
+    """Split each text into maximal runs of ``word_bytes``; a null text has no words.
+
+    Without ``lower``, words that differ in case are different.
+    """
     data, edges = text_bytes(texts.fill_null(""))
-    data = _LOWER[data]
+    data = _LOWER[data] if lower else data
     inside = np.zeros(len(data) + 2, dtype=bool)
     inside[1:-1] = word_bytes[data]
     starts = inside[1:] & ~inside[:-1]
