@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerflow.llm import byte_bpe, decontamination, line_labels, near_duplicates, toxicity, warc
+from tickerflow.llm import byte_bpe, decontamination, line_labels, near_duplicates, pitman_yor, toxicity, warc
 from tickerflow.sources.stage import run_folder
 
 
@@ -71,3 +71,8 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of every text, and whether enough of it is content to keep it."""
     docs = table(spark, data_dir, "documents")
     return line_labels.judge(docs, *line_labels.fit(docs, table(spark, data_dir, "labels")))
+
+
+def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-probability of every text under a language model of nine tenths of them."""
+    return pitman_yor.log_probabilities(table(spark, data_dir, "documents"))
