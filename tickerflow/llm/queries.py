@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerflow.llm import byte_bpe, decontamination, line_labels, near_duplicates, pitman_yor, toxicity, warc
+from tickerflow.llm import byte_bpe, decontamination, licenses, line_labels, near_duplicates, pitman_yor, toxicity, warc
 from tickerflow.sources.stage import run_folder
 
 
@@ -76,3 +76,9 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log-probability of every text under a language model of nine tenths of them."""
     return pitman_yor.log_probabilities(table(spark, data_dir, "documents"))
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The license notices that each document holds."""
+    found = licenses.find_licenses(table(spark, data_dir, "documents"))
+    return found.select("doc_id", F.size("notices").cast("long").alias("n_notices"), F.array_sort(F.array_distinct("notices.license")).alias("licenses"), "notices")
