@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerflow.llm import byte_bpe, decontamination, licenses, line_labels, near_duplicates, pitman_yor, toxicity, warc
+from tickerflow.llm import byte_bpe, decontamination, licenses, line_dedup, line_labels, near_duplicates, pitman_yor, toxicity, warc
 from tickerflow.sources.stage import run_folder
 
 
@@ -82,3 +82,8 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The license notices that each document holds."""
     found = licenses.find_licenses(table(spark, data_dir, "documents"))
     return found.select("doc_id", F.size("notices").cast("long").alias("n_notices"), F.array_sort(F.array_distinct("notices.license")).alias("licenses"), "notices")
+
+
+def texts_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents, with passages of several lines that occur more than once left in one place only."""
+    return line_dedup.remove_repeated_chunks(table(spark, data_dir, "documents").select("doc_id", "text"))
