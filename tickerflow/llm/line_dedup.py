@@ -39,12 +39,14 @@ def remove_repeated_chunks(docs: DataFrame, spread: int = SPREAD, least_characte
     read = stored(read, "line-passages")
     originals = read.where("stays").groupBy("hash").agg(F.min("passage").alias("original"))
     same = read.where("NOT stays").join(originals, "hash").where("passage = original")
-    removed = same.groupBy("doc").agg(F.collect_set("place").alias("removed")).withColumnRenamed("doc", "of_doc")
-    both = known.join(removed, F.col("doc_id") == F.col("of_doc"), "left")
-    cut = both.withColumn("text", F.when(F.col("removed").isNull(), F.col("text")).otherwise(_without(F.col("text"), F.col("removed"))))
+    removed = same.groupBy("doc").agg(F.collect_set("place").alias("removed"))
+    # The row is kept in one column, so that none of its names can clash.
+    rows = known.select(F.struct(*known.columns).alias("row")).join(removed, F.col("row.doc_id") == F.col("doc"), "left")
+    lines = F.when(F.col("removed").isNotNull(), F.split("row.text", LINE_END)).alias("lines")
+    cut = rows.select("row", "removed", F.inline(F.array(F.struct(lines)))).withColumn("cut", F.when(F.col("removed").isNull(), F.col("row.text")).otherwise(_without(F.col("lines"), F.col("removed"))))
     if drop_emptied:
-        cut = cut.where(F.col("removed").isNull() | (F.trim(F.col("text"), F.lit(" \n")) != ""))
-    return cut.select(*docs.columns).unionByName(docs.where("doc_id IS NULL"))
+        cut = cut.where(F.col("removed").isNull() | (F.trim(F.col("cut"), F.lit(" \n")) != ""))
+    return cut.select(*(F.col("cut").alias("text") if c == "text" else F.col("row")[c].alias(c) for c in docs.columns)).unionByName(docs.where("doc_id IS NULL"))
 
 
 def _chunks(texts: DataFrame, spread: int, least_characters: int) -> DataFrame:
@@ -82,9 +84,8 @@ def _bytes(lines: Column, place: Column) -> Column:
     return F.rtrim(F.array_join(_lines_at(lines, place), ""), F.lit(" \n"))
 
 
-def _without(text: Column, removed: Column) -> Column:
-    """The text's lines outside the removed places, which are taken in order."""
-    lines = F.split(text, LINE_END)
+def _without(lines: Column, removed: Column) -> Column:
+    """A text's lines outside the removed places, which are taken in order."""
     start = F.array_append(F.transform(F.sort_array(removed), lambda p: F.shiftright(p, 32).cast("int")), F.size(lines) + 1)
     after = F.array_prepend(F.transform(F.sort_array(removed), lambda p: (F.shiftright(p, 32) + p.bitwiseAND(F.lit(0xFFFFFFFF))).cast("int")), F.lit(1))
     gaps = F.zip_with(after, start, lambda a, b: F.array_join(F.slice(lines, a, b - a), ""))
