@@ -20,7 +20,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from tickerflow.llm.components import connected_components
 from tickerflow.llm.storage import stored
@@ -33,6 +32,9 @@ MISS = 1e-5
 BLOCK_DOCS = 2048
 BLOCK_SHINGLES = 1 << 21
 
+#: The sieve that finds texts to read again has two to the power of this many slots.
+SIEVE_BITS = 24
+
 _rng = np.random.default_rng(20_011)
 _FACTORS = _rng.integers(1, 2**63, COORDINATES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _SALTS = _rng.integers(1, 2**63, COORDINATES, dtype=np.uint64)
@@ -132,9 +134,8 @@ def _links(docs: DataFrame, members: DataFrame, width: int, similarity: int, blo
     own = F.pmod(F.xxhash64("doc"), F.col("blocks")).cast("int")
     # The hub goes to every block of its group.
     placed = placed.withColumn("block", F.explode(F.when(F.col("hub") == F.col("doc"), F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array(own))))
-    needed = members.select("doc").distinct()
     texts = docs.select(F.col("doc_id").cast("long").alias("doc"), F.col("text").cast("string").alias("text"))
-    sets = _full_sets(texts.join(needed, "doc", "left_semi"), width).dropDuplicates(["doc"])
+    sets = _full_sets(texts, _sieve(members), width).dropDuplicates(["doc"])
     split = members.join(size.where(blocks > 1), "hub", "left_semi").limit(1).count() > 0
     if split:
         sets = stored(sets, "near-duplicate-sets")
@@ -159,15 +160,38 @@ def _links(docs: DataFrame, members: DataFrame, width: int, similarity: int, blo
 _FOUND = "hub long, block int, blocks int, doc long, root long, with_hub boolean"
 
 
-def _full_sets(texts: DataFrame, width: int) -> DataFrame:
+def _slots(docs: np.ndarray) -> np.ndarray:
+    return (mix(docs.view(np.uint64)) >> np.uint64(64 - SIEVE_BITS)).astype(np.int64)
+
+
+def _sieve(members: DataFrame) -> np.ndarray:
+    """Which slots have a document of a group.  Its size is fixed: with more documents it only lets more pass."""
+
+    def slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array(np.unique(_slots(batch.column(0).to_numpy())))], names=["slot"])
+
+    bits = F.bit_or(F.expr("shiftleft(1L, cast(slot % 64 AS int))")).alias("bits")
+    sieve = np.zeros(1 << (SIEVE_BITS - 6), np.int64)
+    for row in members.select("doc").mapInArrow(slots, "slot long").groupBy(F.expr("slot DIV 64").alias("word")).agg(bits).collect():
+        sieve[row.word] = row.bits
+    return np.unpackbits(sieve.view(np.uint8), bitorder="little").astype(bool)
+
+
+def _full_sets(texts: DataFrame, sieve: np.ndarray, width: int) -> DataFrame:
+    """Shingle sets of the documents that pass the sieve, so that other texts are not shuffled."""
+    shared = texts.sparkSession.sparkContext.broadcast(np.packbits(sieve))
+
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sieve = np.unpackbits(shared.value).astype(bool)
         for batch in batches:
-            for at, part in text_slices(batch.column(1)):
+            passed = batch.filter(pa.array(sieve[_slots(batch.column(0).to_numpy())]))
+            for at, part in text_slices(passed.column(1)):
                 values, edges = shingles(split_words(part), width)
                 cells = [values[a:b].tobytes() for a, b in zip(edges[:-1].tolist(), edges[1:].tolist())]
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, len(part)), pa.array(cells, pa.binary())], names=["doc", "shingles"])
+                yield pa.RecordBatch.from_arrays([passed.column(0).slice(at, len(part)), pa.array(cells, pa.binary())], names=["doc", "shingles"])
 
-    return texts.select("doc", "text").mapInArrow(sets, StructType([StructField("doc", LongType())]).add("shingles", "binary"))
+    return texts.where("doc IS NOT NULL").mapInArrow(sets, "doc long, shingles binary")
 
 
 def _comparer(threshold: int, similarity: int):
