@@ -1,8 +1,8 @@
 """Repeated passages of several lines, found as content-defined chunks of lines.
 
 A text is cut into lines at line breaks and after sentences.  A chunk ends where the rolling hash of
-the last two line hashes is divisible by ``spread``, so the cuts inside a passage stay the same
-wherever it is pasted.  Chunks of several lines that occur more than once, byte by byte, are removed
+the last two line hashes is smaller than at the lines before and after, so the cuts inside a passage
+stay the same wherever it is pasted, and a chunk has two lines at least (but for a text's ends).  Chunks of several lines that occur more than once, byte by byte, are removed
 except in one place.  Only Spark expressions are used.
 """
 
@@ -14,13 +14,11 @@ from pyspark.sql import functions as F
 from tickerflow.llm.storage import stored
 
 LINE_END = r"(?<=\n)|(?<=[.!?] )"
-#: One in so many lines ends a chunk.
-SPREAD = 3
 #: Shorter chunks are everyday phrases and stay.
 LEAST_CHARACTERS = 60
 
 
-def remove_repeated_chunks(docs: DataFrame, spread: int = SPREAD, least_characters: int = LEAST_CHARACTERS, drop_emptied: bool = False) -> DataFrame:
+def remove_repeated_chunks(docs: DataFrame, least_characters: int = LEAST_CHARACTERS, drop_emptied: bool = False) -> DataFrame:
     """``docs`` with repeated chunks cut from ``text``; all rows and columns stay.
 
     ``docs`` needs ``doc_id`` and ``text``.  A repeated chunk stays in the document with the smallest
@@ -31,7 +29,7 @@ def remove_repeated_chunks(docs: DataFrame, spread: int = SPREAD, least_characte
     """
     known = docs.where("doc_id IS NOT NULL")
     texts = known.select(F.col("doc_id").alias("doc"), F.col("text").alias("body"))
-    chunks = stored(_chunks(texts, spread, least_characters), "line-chunks")
+    chunks = stored(_chunks(texts, least_characters), "line-chunks")
     repeated = chunks.groupBy("hash").agg(F.count("*").alias("n"), F.min(F.struct("doc", "place")).alias("first")).where("n > 1").drop("n")
     suspects = chunks.join(repeated, "hash").groupBy("doc").agg(F.collect_set(F.struct("hash", "place", (F.struct("doc", "place") == F.col("first")).alias("stays"))).alias("found"))
     read = texts.join(suspects, "doc").select("doc", F.inline(F.array(F.struct("found", F.split("body", LINE_END).alias("lines")))))
@@ -49,14 +47,16 @@ def remove_repeated_chunks(docs: DataFrame, spread: int = SPREAD, least_characte
     return cut.select(*(F.col("cut").alias("text") if c == "text" else F.col("row")[c].alias(c) for c in docs.columns)).unionByName(docs.where("doc_id IS NULL"))
 
 
-def _chunks(texts: DataFrame, spread: int, least_characters: int) -> DataFrame:
+def _chunks(texts: DataFrame, least_characters: int) -> DataFrame:
     """(doc, place, hash) for each chunk of several lines; place holds its first line and number of lines."""
     lines = F.split("body", LINE_END)
     hashes = F.transform(lines, lambda line: F.xxhash64(F.rtrim(line, F.lit(" \n"))))
     sizes = F.transform(lines, F.length)
     # inline() computes the arrays once; in a plain column they would be computed again for each line.
     once = texts.select("doc", F.inline(F.array(F.struct(hashes.alias("h"), sizes.alias("s")))))
-    ends = F.filter(F.sequence(F.lit(1), F.size("h")), lambda i: (i == F.size("h")) | (F.pmod(_rolling(F.col("h"), i), F.lit(spread)) == 0))
+    rolling = F.transform("h", lambda line, i: F.xxhash64(F.when(i > 0, F.get("h", i - 1)), line))
+    once = once.select("doc", "h", "s", F.inline(F.array(F.struct(rolling.alias("r")))))
+    ends = F.filter(F.sequence(F.lit(1), F.size("r")), lambda i: (i == F.size("r")) | ((i > 1) & (F.get("r", i - 1) < F.get("r", i - 2)) & (F.get("r", i - 1) < F.get("r", i))))
     cut = once.select("doc", "h", "s", F.inline(F.array(F.struct(ends.alias("ends")))))
     spans = F.transform("ends", lambda end, i: F.struct((F.when(i == 0, 0).otherwise(F.get("ends", i - 1)) + 1).alias("start"), end.alias("end")))
     several = F.filter(spans, lambda c: c.end > c.start)
@@ -67,11 +67,6 @@ def _chunks(texts: DataFrame, spread: int, least_characters: int) -> DataFrame:
     return found.where(long_enough).select("doc", "place", F.xxhash64("h").alias("hash"))
 
 
-def _rolling(hashes: Column, i: Column) -> Column:
-    """The hash of line ``i`` (from 1) and the line before it."""
-    return F.xxhash64(F.when(i > 1, F.get(hashes, i - 2)), F.get(hashes, i - 1))
-
-
 def _place(start: Column, end: Column) -> Column:
     return F.shiftleft(start.cast("long"), 32) + (end - start + 1)
 

@@ -102,11 +102,21 @@ def fit_weights(texts: list[str], labels: np.ndarray, swap_penalty: float = 1.0,
     step = 4.0 * np.sqrt(n / ((np.bincount(index, minlength=count) + 1.0) * (len(index) / n + 1)))
     weights, ahead, pace = np.zeros(count), np.zeros(count), 1.0
     bias = bias_ahead = np.log((share + 1e-6) / (1 - share + 1e-6))
+    least = np.inf
     for _ in range(steps):
-        error = _chance(np.bincount(rows, ahead[index], minlength=n) + bias_ahead) - labels
+        found = np.bincount(rows, ahead[index], minlength=n) + bias_ahead
+        change = [np.bincount(r, ahead[i], minlength=len(pairs)) for i, r in sides]
+        loss = np.mean(np.logaddexp(0, found) - labels * found) + (swap_penalty * np.mean((change[0] - change[1]) ** 2) if pairs else 0)
+        if not loss <= least + 0.01:
+            # Too long a step: back to the best weights, with half of it.
+            step, pace, ahead, bias_ahead = step / 2, 1.0, best[0], best[1]
+            weights, bias = best
+            continue
+        if loss < least:
+            least, best = loss, (ahead, bias_ahead)
+        error = _chance(found) - labels
         slope = np.bincount(index, error[rows], minlength=count) / n
         if pairs:
-            change = [np.bincount(r, ahead[i], minlength=len(pairs)) for i, r in sides]
             for sign, (i, r) in zip((1, -1), sides):
                 slope += sign * 2 * swap_penalty / len(pairs) * np.bincount(i, (change[0] - change[1])[r], minlength=count)
         moved = ahead - step * slope
