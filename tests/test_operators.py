@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tickerflow.functions.columns import average_rank, full_frame, leading_day, rank_correlation
 from tickerflow.operators import bars, cross_section, diagnostics, evaluation, features, indicators, news, portfolio
 from tickerflow.operators import walk_forward as wf
+from tickerflow.sources import stage
 from tickerflow.sources.tables import PRICE_BARS
 
 D0 = dt.date(2024, 1, 1)
@@ -282,12 +283,11 @@ SCORES = [
 ]
 
 
-@pytest.mark.parametrize("map_lookup", [True, False])
-def test_headline_scores(spark, map_lookup):
+def test_headline_scores(spark):
     lex = spark.createDataFrame(LEXICON, "token string, valence double")
     mods = spark.createDataFrame(MODIFIERS, "token string, kind string")
     df = spark.createDataFrame([(i, D0, t) for i, (t, _) in enumerate(SCORES)], "headline_id long, date date, title string")
-    got = {r.headline_id: r.score for r in news.score_headlines(df, lex, mods, map_lookup=map_lookup).collect()}
+    got = {r.headline_id: r.score for r in news.score_headlines(df, lex, mods).collect()}
     for i, (_, expected) in enumerate(SCORES):
         assert math.isclose(got[i], expected, abs_tol=1e-9), (SCORES[i], got[i])
 
@@ -487,3 +487,30 @@ def test_histogram_densities_integrate_to_one(spark):
         assert len(part) == 100
         assert math.isclose(sum(r.density * (r.bin_hi - r.bin_lo) for r in part), 1.0, rel_tol=1e-9)
         assert sum(r["count"] for r in part) == (600 if key is None else 300)
+
+
+def test_rank_correlation_of_a_very_large_date(spark):
+    n = 2_300_000
+    ranks = spark.range(1, n + 1).select(F.col("id").cast("double").alias("a"), (n + 1 - F.col("id")).cast("double").alias("b"))
+    up, down = ranks.agg(rank_correlation("a", "a"), rank_correlation("a", "b")).first()
+    assert (up, down) == (1.0, -1.0)
+
+
+def test_constant_volatility_has_no_autocorrelation(spark):
+    df = spark.createDataFrame([("A", i, r) for i, r in enumerate((0.1, -0.1, 0.1))], "ticker string, date int, r double")
+    assert diagnostics.volatility_acf(df).count() == 0
+
+
+def test_repeated_lexicon_token_is_an_error(spark):
+    stories = spark.createDataFrame([(1, "good day")], "headline_id long, title string")
+    lexicon = spark.createDataFrame([("good", 1.0), ("good", 2.0)], "token string, valence double")
+    with pytest.raises(Exception, match="repeats the token good"):
+        news.score_headlines(stories, lexicon, spark.createDataFrame([], "token string, kind string")).collect()
+
+
+def test_fingerprint_sees_files_of_a_partitioned_table(spark, tmp_path):
+    path = str(tmp_path / "table")
+    spark.range(3).selectExpr("id", "id % 2 AS part").write.partitionBy("part").parquet(path)
+    before = stage.input_fingerprint(spark, [path])
+    spark.range(9).selectExpr("id", "0 AS part").write.mode("append").partitionBy("part").parquet(path)
+    assert stage.input_fingerprint(spark, [path]) != before

@@ -149,3 +149,17 @@ def test_deny_list_selects_the_sixteen_features(spark, data_root):
 
     matrix = feature_matrix(spark, data_dir(data_root, "sf0.001"))
     assert feature_columns(matrix) == list(FEATURES)
+
+
+def test_a_feed_that_lags_behind_loses_no_rows(spark, data_root, tmp_path):
+    """Bars that land late, stamped before the newest headline, still reach the matrix."""
+    source, landed = data_dir(data_root, "sf0.001"), tmp_path / "landed"
+    for name in ("headlines", "sentiment_lexicon", "sentiment_modifiers"):
+        spark.read.parquet(f"{source}/{name}.parquet").write.parquet(str(landed / f"{name}.parquet"))
+    bars = spark.read.parquet(f"{source}/price_bars.parquet")
+    (cut,) = arrival_cutoffs(spark, source, 2)
+    bars.where(F.col("ingested_at") <= F.lit(cut)).write.parquet(str(landed / "price_bars.parquet"))
+    update_feature_matrix(spark, str(landed), str(tmp_path / "state"))
+    bars.where(F.col("ingested_at") > F.lit(cut)).write.mode("append").parquet(str(landed / "price_bars.parquet"))
+    got = update_feature_matrix(spark, str(landed), str(tmp_path / "state"))
+    assert got.count() == feature_matrix(spark, source).count()

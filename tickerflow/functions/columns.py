@@ -115,7 +115,9 @@ def rank_correlation(rx: str | Column, ry: str | Column) -> Column:
         return c.cast("decimal(38,0)")
 
     n, sa, sb = dec(F.count(a)), dec(F.sum(a)), dec(F.sum(b))
-    sab, saa, sbb = dec(F.sum(a * b)), dec(F.sum(a * a)), dec(F.sum(b * b))
+    # A date with millions of rows has sums of products beyond 64 bits.
+    wide_a, wide_b = a.cast("decimal(18,0)"), b.cast("decimal(18,0)")
+    sab, saa, sbb = dec(F.sum(wide_a * wide_b)), dec(F.sum(wide_a * wide_a)), dec(F.sum(wide_b * wide_b))
     num = n * sab - sa * sb
     va = n * saa - sa * sa
     vb = n * sbb - sb * sb

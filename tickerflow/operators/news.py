@@ -34,9 +34,6 @@ QUESTION_STEP = 0.18
 QUESTION_MANY = 0.96
 NORMALIZATION_ALPHA = 15.0
 
-# Lexicon size up to which the token map travels as one broadcast row.
-MAP_LOOKUP_MAX_TOKENS = 200_000
-
 DEFAULT_START = "2020-01-31"
 DEFAULT_END = "2024-12-30"
 
@@ -158,26 +155,19 @@ def with_rule_score(looked: DataFrame, title: str = "title") -> DataFrame:
     return out.drop("_caps", "_cap_diff", "_contrast", "_contrib", "_s", "_amp", "_s2")
 
 
-def _lookup_by_map(stories: DataFrame, lexicon: DataFrame, modifiers: DataFrame) -> DataFrame:
-    lex_map = lexicon.agg(F.map_from_entries(F.collect_list(F.struct("token", "valence"))).alias("lex"))
-    mod_map = modifiers.agg(F.map_from_entries(F.collect_list(F.struct("token", "kind"))).alias("mods"))
-    maps = lex_map.crossJoin(mod_map)
-    low = F.transform(F.col("tokens"), F.lower)
-    return (
-        stories.withColumn("tokens", title_tokens("title"))
-        .crossJoin(F.broadcast(maps))
-        .withColumn("valences", F.transform(low, lambda t: F.try_element_at(F.col("lex"), t)))
-        .withColumn("kinds", F.transform(low, lambda t: F.try_element_at(F.col("mods"), t)))
-        .drop("lex", "mods")
+def _unique(words: DataFrame, value: str) -> DataFrame:
+    """A word list by lower-case token; a repeated token is an error, as its meaning is open."""
+    repeated = F.raise_error(F.concat(F.lit("the word list repeats the token "), F.col("low")))
+    return words.groupBy(F.col("token").alias("low")).agg(F.count("*").alias("n"), F.first(value).alias(value)).select(
+        "low", F.when(F.col("n") > 1, repeated.cast(words.schema[value].dataType)).otherwise(F.col(value)).alias(value)
     )
 
 
-def _lookup_by_join(stories: DataFrame, lexicon: DataFrame, modifiers: DataFrame) -> DataFrame:
-    """Token lookup for a lexicon too large to ship as one row: explode, join, regroup by story."""
+def _look_up(stories: DataFrame, lexicon: DataFrame, modifiers: DataFrame) -> DataFrame:
+    """Each token's valence and kind: explode, join, regroup by story; its cost hardly depends on the lists' size."""
     toks = stories.select("headline_id", F.posexplode(title_tokens("title")).alias("pos", "token"))
     toks = toks.withColumn("low", F.lower("token"))
-    lex = lexicon.select(F.col("token").alias("low"), "valence")
-    mods = modifiers.select(F.col("token").alias("low"), "kind")
+    lex, mods = _unique(lexicon, "valence"), _unique(modifiers, "kind")
     looked = toks.join(lex, "low", "left").join(mods, "low", "left")
     arrays = looked.groupBy("headline_id").agg(
         F.array_sort(F.collect_list(F.struct("pos", "token", "valence", "kind"))).alias("t")
@@ -193,19 +183,9 @@ def _lookup_by_join(stories: DataFrame, lexicon: DataFrame, modifiers: DataFrame
     )
 
 
-def score_headlines(
-    stories: DataFrame, lexicon: DataFrame, modifiers: DataFrame, map_lookup: bool | None = None
-) -> DataFrame:
-    """Add ``score`` to clean stories (headline_id, date, title).
-
-    ``map_lookup=None`` counts the word lists first and uses the broadcast
-    map only when both fit under ``MAP_LOOKUP_MAX_TOKENS``.
-    """
-    if map_lookup is None:
-        map_lookup = lexicon.count() + modifiers.count() <= MAP_LOOKUP_MAX_TOKENS
-    lookup = _lookup_by_map if map_lookup else _lookup_by_join
-    looked = lookup(stories, lexicon, modifiers)
-    return with_rule_score(looked).drop("tokens", "valences", "kinds")
+def score_headlines(stories: DataFrame, lexicon: DataFrame, modifiers: DataFrame) -> DataFrame:
+    """Add ``score`` to clean stories (headline_id, date, title)."""
+    return with_rule_score(_look_up(stories, lexicon, modifiers)).drop("tokens", "valences", "kinds")
 
 
 # ------------------------------------------------------------ daily series

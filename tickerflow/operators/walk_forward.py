@@ -27,6 +27,7 @@ from pyspark.sql import types as T
 from pyspark.util import inheritable_thread_target
 
 from tickerflow import FEATURES
+from tickerflow.sources.stage import is_complete
 
 TRAIN_SIZE = 504
 STEP = 60
@@ -42,14 +43,14 @@ class ForestSettings:
     feature_subset_strategy: str = "sqrt"
     seed: int = 42
     # Execution settings.  Memory for one pass's node statistics (more nodes
-    # split per pass over the data) does not change the fitted forest.  Rows
-    # per training task sets how many partitions a fold's training rows take:
+    # split per pass over the data) does not change the fitted forest.  Use
+    # more partitions for larger folds, as a task holds its part in memory:
     # every partition sends its own statistics for every open node on every
     # pass, so small training sets fit fastest in few partitions while folds
     # run side by side.  Bootstrap draws are seeded per partition, so keeping
     # this fixed keeps a run reproducible.
     node_memory_mb: int = 1024
-    rows_per_task: int = 250_000
+    partitions: int = 2
 
 
 def trading_calendar(matrix: DataFrame) -> DataFrame:
@@ -164,11 +165,10 @@ def _fit_one(spark: SparkSession, matrix: DataFrame, f, model_dir: str, settings
     rows = rows_between(matrix, f["train_start"], f["train_end"])
     train_rows = rows.count()
     test_rows = rows_between(matrix, f["test_start"], f["test_end"]).count()
-    try:
+    if is_complete(spark, os.path.join(path, "data")):  # the part of a saved forest that is written last
         model = RandomForestRegressionModel.load(path)
-    except Exception:
-        tasks = max(1, math.ceil(train_rows / settings.rows_per_task))
-        train = assembler(features).transform(rows).select("features", "target").coalesce(tasks).cache()
+    else:
+        train = assembler(features).transform(rows).repartition(settings.partitions, "ticker", "date").select("features", "target").cache()
         model = forest(settings).fit(train)
         train.unpersist()
         model.write().overwrite().save(path)
@@ -191,8 +191,8 @@ def fit_folds(
     matrix should already be a stored table: every fold scans it by date.
     Folds are independent, so up to ``parallelism`` fits are submitted
     concurrently from driver threads (as Spark ML's own tuning estimators
-    do); each fit is itself a distributed job over ceil(rows / rows_per_task)
-    partitions of its training rows.  Folds whose forest is already
+    do); each fit is itself a distributed job over
+    ``settings.partitions`` partitions of its training rows.  Folds whose forest is already
     saved are loaded instead of refitted, so a stopped run resumes.
     """
     if not folds:

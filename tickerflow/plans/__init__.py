@@ -1,18 +0,0 @@
-"""Jobs: each reads the landed tables from a data folder and returns (or writes) a result.
-
-Every function here takes ``(spark, data_dir)`` first, reads the tables it
-needs with declared schemas and composes operators into one lazy plan.
-Jobs that the pipeline stores (raw panel, clean panel, daily sentiment,
-feature matrix, predictions, ...) also write their tables under the shared
-checkpoint folder, or under an explicit ``out_dir``.
-"""
-
-import os
-
-SQL_DIR = os.path.join(os.path.dirname(__file__), "sql")
-
-
-def reference_sql(name: str) -> str:
-    """The DuckDB statement that states what query ``name`` returns, for cross-checks."""
-    with open(os.path.join(SQL_DIR, f"{name}.sql"), encoding="utf-8") as fh:
-        return fh.read()

@@ -85,7 +85,9 @@ def refresh_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sentiment_merge_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row counts and match rate of the sentiment join; warns when rows changed or few match."""
     audit = ops.merge_audit(inputs.clean_panel(spark, data_dir), inputs.macro_sentiment(spark, data_dir))
+    ops.report_merge_audit(audit.first())
     return audit
 
 

@@ -32,11 +32,11 @@ def walk_forward_stage(
     if is_complete(spark, paths["predictions"]):
         return paths
     folds = wf.walk_forward_folds(wf.trading_calendar(matrix)).orderBy("fold").collect()
-    if not folds:
-        raise ValueError("no walk-forward folds: the trading calendar needs more than 504 dates")
     results = wf.fit_folds(spark, matrix, folds, paths["forests"], settings)
     write_table(wf.models_frame(spark, results, settings), paths["models"])
     write_table(wf.importances_frame(spark, results), paths["importances"])
+    if not folds:
+        return paths
     write_table(wf.predict_folds(matrix, folds, results), paths["predictions"])
     return paths
 
@@ -49,7 +49,10 @@ def walk_forward(spark: SparkSession, data_dir: str, settings: wf.ForestSettings
 
 
 def _read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(walk_forward(spark, data_dir)[name])
+    path = walk_forward(spark, data_dir)[name]
+    if name == "predictions" and not is_complete(spark, path):
+        raise ValueError("no walk-forward folds: the trading calendar needs more than 504 dates")
+    return spark.read.parquet(path)
 
 
 def walk_forward_models(spark: SparkSession, data_dir: str) -> DataFrame:

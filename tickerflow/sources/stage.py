@@ -87,7 +87,9 @@ def input_fingerprint(spark: SparkSession, paths: list[str], *params: object) ->
         if not fs.exists(p):
             entries.append((path, None))
             continue
-        for st in fs.listStatus(p) if fs.getFileStatus(p).isDirectory() else [fs.getFileStatus(p)]:
+        files = fs.listFiles(p, True)  # also those in the folders of a partitioned table
+        while files.hasNext():
+            st = files.next()
             entries.append((str(st.getPath()), st.getLen(), st.getModificationTime()))
     return fingerprint(sorted(entries, key=repr), *params)
 

@@ -5,7 +5,7 @@ State lives in one folder:
 * ``current_bars``: the keyed bar table (latest delivery per ticker and day),
 * ``stories``: the keyed stories table (earliest delivery per id, with score),
 * ``runs/run=<n>``: one marker per completed run, holding the arrival time
-  it covers, and ``runs/run=<n>/feature_matrix`` with that run's matrix.
+  up to which it covers each feed, and ``runs/run=<n>/feature_matrix`` with that run's matrix.
 
 A run reads only the arrivals after the last completed run's cut-off (a
 filter on ``ingested_at`` / ``received_at`` that Parquet statistics push to
@@ -33,7 +33,8 @@ from tickerflow.sources import tables
 from tickerflow.sources.stage import path_exists
 from tickerflow.streaming.stories import merge_stories, scored_clean_stories
 
-MARKER = T.StructType([T.StructField("run", T.IntegerType()), T.StructField("until", T.TimestampType())])
+FEEDS = ("bars_until", "headlines_until")
+MARKER = T.StructType([T.StructField("run", T.IntegerType()), *(T.StructField(f, T.TimestampType()) for f in FEEDS)])
 
 
 def _utc(t: dt.datetime | None) -> dt.datetime | None:
@@ -41,14 +42,14 @@ def _utc(t: dt.datetime | None) -> dt.datetime | None:
     return None if t is None else t.astimezone(dt.timezone.utc)
 
 
-def last_run(spark: SparkSession, state_dir: str) -> tuple[int, dt.datetime | None]:
-    """(number, cut-off) of the last completed run; (0, None) before the first."""
+def last_run(spark: SparkSession, state_dir: str) -> tuple[int, list[dt.datetime | None]]:
+    """(number, cut-off of each feed) of the last completed run; (0, [None, None]) before the first."""
     runs = os.path.join(state_dir, "runs")
     if not path_exists(spark, runs):
-        return 0, None
+        return 0, [None, None]
     done = spark.read.schema(MARKER).json(os.path.join(runs, "run=*", "marker"))
     row = done.orderBy(F.desc("run")).limit(1).collect()
-    return (row[0]["run"], _utc(row[0]["until"])) if row else (0, None)
+    return (row[0]["run"], [_utc(row[0][f]) for f in FEEDS]) if row else (0, [None, None])
 
 
 def _arrived(df: DataFrame, column: str, after, until) -> DataFrame:
@@ -62,31 +63,31 @@ def _arrived(df: DataFrame, column: str, after, until) -> DataFrame:
 def update_feature_matrix(
     spark: SparkSession, data_dir: str, state_dir: str, until: dt.datetime | None = None
 ) -> DataFrame:
-    """Process arrivals up to ``until`` (everything landed when None); return the current matrix."""
+    """Process arrivals up to ``until`` (everything landed when None); return the current matrix.
+
+    Each feed has a cut-off of its own, fixed before anything is read: a feed that lags behind the
+    other loses nothing, and rows that land during the run are left for the next one.
+    """
     number, after = last_run(spark, state_dir)
     until = _utc(until)
-    if after is not None and until is not None and until <= after:
+    if until is not None and all(t is not None and until <= t for t in after):
         return spark.read.parquet(os.path.join(state_dir, "runs", f"run={number}", "feature_matrix"))
     bars_path = os.path.join(state_dir, "current_bars")
     stories_path = os.path.join(state_dir, "stories")
-    new_bars = _arrived(tables.price_bars(spark, data_dir), "ingested_at", after, until)
-    new_heads = _arrived(tables.headlines(spark, data_dir), "received_at", after, until)
+    feeds = ((tables.price_bars(spark, data_dir), "ingested_at"), (tables.headlines(spark, data_dir), "received_at"))
+    upto = [until or _utc(feed.agg(F.max(column)).first()[0]) for feed, column in feeds]
+    upto = [max(filter(None, ends), default=None) for ends in zip(upto, after)]
+    new_bars, new_heads = (_arrived(feed, column, a, b) for (feed, column), a, b in zip(feeds, after, upto))
     merge_bars(spark, bars_path, new_bars)
     merge_stories(
         spark, stories_path, new_heads, tables.sentiment_lexicon(spark, data_dir), tables.sentiment_modifiers(spark, data_dir)
     )
-    if until is None:
-        seen = [
-            tables.price_bars(spark, data_dir).agg(F.max("ingested_at")).first()[0],
-            tables.headlines(spark, data_dir).agg(F.max("received_at")).first()[0],
-        ]
-        until = max(_utc(t) for t in seen if t is not None)
     run_dir = os.path.join(state_dir, "runs", f"run={number + 1}")
     matrix_path = os.path.join(run_dir, "feature_matrix")
     clean = clean_panel(read_current_bars(spark, bars_path))
     sentiment = news.macro_sentiment(scored_clean_stories(spark, stories_path))
     matrix = feature_matrix_job(spark, clean, sentiment, matrix_path)
-    spark.createDataFrame([(number + 1, until)], MARKER).coalesce(1).write.mode("overwrite").json(
+    spark.createDataFrame([(number + 1, *upto)], MARKER).coalesce(1).write.mode("overwrite").json(
         os.path.join(run_dir, "marker")
     )
     return matrix
