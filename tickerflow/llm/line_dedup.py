@@ -1,9 +1,11 @@
 """Repeated passages of several lines, found as content-defined chunks of lines.
 
-A text is cut into lines at line breaks and after sentences.  A chunk ends where the rolling hash of
-the last two line hashes is smaller than at the lines before and after, so the cuts inside a passage
-stay the same wherever it is pasted, and a chunk has two lines at least (but for a text's ends).  Chunks of several lines that occur more than once, byte by byte, are removed
-except in one place.  Only Spark expressions are used.
+A text is cut into lines at line breaks, and after sentences and their clauses, so that a passage of
+a few sentences has lines enough to hold a whole chunk.  A chunk ends where the rolling hash of the
+last two line hashes is smaller than at the lines before and after.  So the cuts inside a passage stay
+the same wherever it is pasted, and a chunk has two lines at least (but for a text's ends).  Chunks of
+several lines that occur more than once, byte by byte, are removed except in one place.  Only Spark
+expressions are used.
 """
 
 from __future__ import annotations
@@ -13,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tickerflow.llm.storage import stored
 
-LINE_END = r"(?<=\n)|(?<=[.!?] )"
+LINE_END = r"(?<=\n)|(?<=[.,;:!?] )"
 #: Shorter chunks are everyday phrases and stay.
 LEAST_CHARACTERS = 60
 
