@@ -418,6 +418,25 @@ def test_drawdowns(spark):
     assert row.days_under_water == 4
 
 
+def test_turnover_sells_what_has_no_row(spark):
+    d = days(3)
+    held = [("A", d[0], 0.6), ("B", d[0], 0.4), ("A", d[1], 0.5), ("C", d[1], 0.5), ("D", d[1], 0.0)]
+    report = spark.createDataFrame([(x, 0.01) for x in d], "date date, strategy_return double")
+    rows = portfolio.turnover(spark.createDataFrame(held, "ticker string, date date, position double"), report).orderBy("date").collect()
+    close_all([r.turnover for r in rows], [1.0, 1.0, 1.0])
+    close_all([r.net_equity for r in rows], [math.exp(0.009 * n) for n in (1, 2, 3)])
+
+
+def test_rolling_ic_skips_dates_without_one(spark):
+    d = days(5)
+    # Two tickers a day: the IC is 1, none (tied predictions), -1, 1, 1.
+    made = [(i // 3, x, p, t) for i, (x, up) in enumerate(zip(d, (1.0, 0.0, -1.0, 1.0, 1.0))) for p, t in ((0.0, 0.0), (up, 1.0))]
+    rows = evaluation.rolling_ic(spark.createDataFrame(made, "fold int, date date, prediction double, target double"), days=3).orderBy("date").collect()
+    assert [(r.fold, r.fold_day, r.ic) for r in rows] == [(0, 1, 1.0), (0, 2, None), (0, 3, -1.0), (1, 1, 1.0), (1, 2, 1.0)]
+    assert [r.mean_ic_3 for r in rows[:3]] == [None] * 3
+    close_all([r.mean_ic_3 for r in rows[3:]] + [r.hit_rate_3 for r in rows[3:]], [1 / 3, 1 / 3, 2 / 3, 2 / 3])
+
+
 # ------------------------------------------------------------ walk-forward
 
 def test_folds_for_600_dates(spark):

@@ -24,6 +24,7 @@ from tickerflow.operators.cross_section import split_average_rank, split_needed
 PERIODS_PER_YEAR = 252
 VOL_FLOOR = 1e-6
 NO_LOSS_DOWNSIDE = 1e-9
+TRADING_COST = 0.001
 CAPITAL_MIN, CAPITAL_MAX = 1_000.0, 100_000_000.0
 
 
@@ -156,6 +157,26 @@ def backtest(predictions: DataFrame, top_n: int | str = 5, keys=(), split: bool
     return equity_curves(daily_returns(inverse_vol_weights(picks, keys), keys), keys)
 
 
+def turnover(positions: DataFrame, report: DataFrame, cost: float = TRADING_COST) -> DataFrame:
+    """Per date of the backtest ``report``: units traded, and returns after ``cost`` per unit.
+
+    ``positions`` holds (ticker, date, position); a ticker without a row has
+    position 0, also before the first date.  A holding is bought on its date
+    and sold on the next one, so a position that stays cancels out, and only
+    held rows are shuffled.
+    """
+    following = report.select("date", F.lead("date").over(Window.orderBy("date")).alias("next_date"))
+    held = positions.where(F.col("position") != 0).join(following, "date")
+    bought = F.struct(F.col("date").alias("date"), F.col("position").alias("change"))
+    sold = F.struct(F.col("next_date").alias("date"), (-F.col("position")).alias("change"))
+    moves = held.select("ticker", F.inline(F.array(bought, sold))).groupBy("ticker", "date").agg(F.sum("change").alias("change"))
+    traded = moves.groupBy("date").agg(F.sum(F.abs("change")).alias("turnover"))
+    daily = report.select("date", "strategy_return").join(traded, "date", "left").withColumn("turnover", F.coalesce("turnover", F.lit(0.0)))
+    daily = daily.withColumn("net_return", F.col("strategy_return") - cost * F.col("turnover"))
+    so_far = Window.orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return daily.select("date", "turnover", "strategy_return", "net_return", F.exp(F.sum("net_return").over(so_far)).alias("net_equity"))
+
+
 def _long(report: DataFrame, keys=()) -> DataFrame:
     return report.select(
         *keys,

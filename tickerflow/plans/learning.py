@@ -83,6 +83,11 @@ def ic_by_fold(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.ic_by_fold(_read(spark, data_dir, "predictions"))
 
 
+def rolling_ic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Skill of the learned predictions over the latest 60 dates, to see it decay inside and between folds."""
+    return ev.rolling_ic(_read(spark, data_dir, "predictions"))
+
+
 def feature_ic(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.feature_ic(stored_feature_matrix(spark, data_dir))
 
