@@ -107,6 +107,28 @@ def test_repeated_passage_stays_once(spark):
         assert len(out[i].text) < len(texts[i]) / 2
 
 
+def test_shared_passages_go_from_first_to_last_line(spark):
+    # Made-up sentences; passages of a few short ones are pasted between others.
+    rng = random.Random(8)
+    lines = lambda n: ["".join(rng.choice("abcdefgh") for _ in range(rng.choice((3, 12, 25, 70)))) + rng.choice((". ", ", ", ".\n")) for _ in range(n)]
+    pasted = [lines(rng.randint(2, 7)) for _ in range(12)]
+    texts = [[*lines(3), *rng.choice(pasted), *lines(2), *rng.choice(pasted), *lines(1)] for _ in range(60)]
+    seen, wanted = set(), []
+    for own in texts:
+        bare = [x.rstrip(" \n") for x in own]
+        gone = set()
+        for a in range(len(own)):
+            for b in range(a + 2, len(own) + 1):
+                passage = "".join(own[a:b]).rstrip(" \n")
+                if sum(len(x) + 1 for x in bare[a:b]) >= 60:
+                    if passage in seen:
+                        gone.update(range(a, b))
+                    seen.add(passage)
+        wanted.append("".join(x for i, x in enumerate(own) if i not in gone))
+    docs = spark.createDataFrame([(i, "".join(x)) for i, x in enumerate(texts)], "doc_id long, text string")
+    assert {r.doc_id: r.text for r in line_dedup.remove_repeated_chunks(docs).collect()} == dict(enumerate(wanted))
+
+
 def test_tokens_equal_another_library_and_decode(spark):
     tiktoken = pytest.importorskip("tiktoken")
     path = os.path.join(os.environ["TOKENIZER_DIR"], byte_bpe.RANKS_FILE)

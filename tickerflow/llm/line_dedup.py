@@ -1,11 +1,10 @@
-"""Repeated passages of several lines, found as content-defined chunks of lines.
-
-A text is cut into lines at line breaks, and after sentences and their clauses, so that a passage of
-a few sentences has lines enough to hold a whole chunk.  A chunk ends where the rolling hash of the
-last two line hashes is smaller than at the lines before and after.  So the cuts inside a passage stay
-the same wherever it is pasted, and a chunk has two lines at least (but for a text's ends).  Chunks of
-several lines that occur more than once, byte by byte, are removed except in one place.  Only Spark
-expressions are used.
+"""Repeated passages of several lines, found as short windows of lines that overlap.
+
+A text is cut into lines at line breaks, and after sentences and their clauses.  From each line on, and
+up to each line, goes the shortest window of several lines with enough characters.  Every passage that
+two texts share is made up of such windows, from its first line to its last, and they are the same
+wherever it is pasted.  Windows that occur more than once, byte by byte, are removed except in one
+place, and so whole passages are.  Only Spark expressions are used.
 """
 
 from __future__ import annotations
@@ -15,31 +14,32 @@ from pyspark.sql import functions as F
 
 from tickerflow.llm.storage import stored
 
-LINE_END = r"(?<=\n)|(?<=[.,;:!?] )"
-#: Shorter chunks are everyday phrases and stay.
+#: Empty lines belong to the line before them.
+LINE_END = r"(?<=\n|[.,;:!?] )(?!\n)"
+#: Shorter passages are everyday phrases and stay.
 LEAST_CHARACTERS = 60
 
 
 def remove_repeated_chunks(docs: DataFrame, least_characters: int = LEAST_CHARACTERS, drop_emptied: bool = False) -> DataFrame:
-    """``docs`` with repeated chunks cut from ``text``; all rows and columns stay.
-
-    ``docs`` needs ``doc_id`` and ``text``.  A repeated chunk stays in the document with the smallest
-    doc_id, at its first place there.  Chunks of one line, or of fewer than ``least_characters``,
-    always stay.  White space at a chunk's end doesn't count when chunks are compared.  Null texts
-    and rows with a null doc_id are returned as they are; rows that repeat a doc_id lose the same
-    places.  A text that is repeated as a whole becomes empty, or its row goes with ``drop_emptied``.
+    """``docs`` with repeated passages cut from ``text``; all rows and columns stay.
+
+    ``docs`` needs ``doc_id`` and ``text``.  A passage has several lines and ``least_characters`` or
+    more, each line's end counted as one.  Each of its lines stays in the document with the smallest
+    doc_id, at its first place in such a passage there.  White space at a passage's end doesn't count
+    when passages are compared.  Null texts and rows with a null doc_id are returned as they are; rows
+    that repeat a doc_id lose the same places.  A text that is repeated as a whole becomes empty, or
+    its row goes with ``drop_emptied``.
     """
     known = docs.where("doc_id IS NOT NULL")
     texts = known.select(F.col("doc_id").alias("doc"), F.col("text").alias("body"))
-    chunks = stored(_chunks(texts, least_characters), "line-chunks")
-    repeated = chunks.groupBy("hash").agg(F.count("*").alias("n"), F.min(F.struct("doc", "place")).alias("first")).where("n > 1").drop("n")
-    suspects = chunks.join(repeated, "hash").groupBy("doc").agg(F.collect_set(F.struct("hash", "place", (F.struct("doc", "place") == F.col("first")).alias("stays"))).alias("found"))
-    read = texts.join(suspects, "doc").select("doc", F.inline(F.array(F.struct("found", F.split("body", LINE_END).alias("lines")))))
-    read = read.select("doc", "lines", F.explode("found").alias("f")).select("doc", "f.*", _bytes(F.col("lines"), F.col("f.place")).alias("passage"))
-    read = stored(read, "line-passages")
-    originals = read.where("stays").groupBy("hash").agg(F.min("passage").alias("original"))
-    same = read.where("NOT stays").join(originals, "hash").where("passage = original")
-    removed = same.groupBy("doc").agg(F.collect_set("place").alias("removed"))
+    windows = stored(_windows(texts, least_characters), "line-windows")
+    repeated = windows.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash")
+    suspects = windows.join(repeated, "hash").groupBy("doc").agg(F.collect_set("place").alias("places"))
+    read = texts.join(suspects, "doc").select("doc", F.inline(F.array(F.struct("places", F.split("body", LINE_END).alias("lines")))))
+    # Bytes are compared by their SHA-256, since windows overlap.
+    read = stored(read.select("doc", "lines", F.explode("places").alias("place")).select("doc", "place", F.unhex(F.sha2(_bytes(F.col("lines"), F.col("place")), 256)).alias("passage")), "line-passages")
+    firsts = read.groupBy("passage").agg(F.count("*").alias("n"), F.min(F.struct("doc", "place")).alias("first")).where("n > 1").drop("n")
+    removed = read.join(firsts, "passage").where(F.struct("doc", "place") != F.col("first")).groupBy("doc").agg(F.collect_set("place").alias("removed"))
     # The row is kept in one column, so that none of its names can clash.
     rows = known.select(F.struct(*known.columns).alias("row")).join(removed, F.col("row.doc_id") == F.col("doc"), "left")
     lines = F.when(F.col("removed").isNotNull(), F.split("row.text", LINE_END)).alias("lines")
@@ -49,28 +49,37 @@ def remove_repeated_chunks(docs: DataFrame, least_characters: int = LEAST_CHARAC
     return cut.select(*(F.col("cut").alias("text") if c == "text" else F.col("row")[c].alias(c) for c in docs.columns)).unionByName(docs.where("doc_id IS NULL"))
 
 
-def _chunks(texts: DataFrame, least_characters: int) -> DataFrame:
-    """(doc, place, hash) for each chunk of several lines; place holds its first line and number of lines."""
-    lines = F.split("body", LINE_END)
-    hashes = F.transform(lines, lambda line: F.xxhash64(F.rtrim(line, F.lit(" \n"))))
-    sizes = F.transform(lines, F.length)
+def _windows(texts: DataFrame, least_characters: int) -> DataFrame:
+    """(doc, place, hash) for each window; place holds its first line and number of lines."""
+    lines = F.transform(F.split("body", LINE_END), lambda line: F.rtrim(line, F.lit(" \n")))
     # inline() computes the arrays once; in a plain column they would be computed again for each line.
-    once = texts.select("doc", F.inline(F.array(F.struct(hashes.alias("h"), sizes.alias("s")))))
-    rolling = F.transform("h", lambda line, i: F.xxhash64(F.when(i > 0, F.get("h", i - 1)), line))
-    once = once.select("doc", "h", "s", F.inline(F.array(F.struct(rolling.alias("r")))))
-    ends = F.filter(F.sequence(F.lit(1), F.size("r")), lambda i: (i == F.size("r")) | ((i > 1) & (F.get("r", i - 1) < F.get("r", i - 2)) & (F.get("r", i - 1) < F.get("r", i))))
-    cut = once.select("doc", "h", "s", F.inline(F.array(F.struct(ends.alias("ends")))))
-    spans = F.transform("ends", lambda end, i: F.struct((F.when(i == 0, 0).otherwise(F.get("ends", i - 1)) + 1).alias("start"), end.alias("end")))
-    several = F.filter(spans, lambda c: c.end > c.start)
-    found = cut.select("doc", "h", "s", F.explode(several).alias("c")).select(
-        "doc", _place(F.col("c.start"), F.col("c.end")).alias("place"), *(F.slice(x, F.col("c.start"), F.col("c.end") - F.col("c.start") + 1).alias(x) for x in ("h", "s"))
-    )
-    long_enough = F.aggregate("s", F.lit(0), lambda a, b: a + b) >= least_characters
-    return found.where(long_enough).select("doc", "place", F.xxhash64("h").alias("hash"))
+    once = texts.select("doc", F.inline(F.array(F.struct(lines.alias("lines")))))
+    once = once.select("doc", F.inline(F.array(F.struct(F.transform("lines", lambda x: F.xxhash64(x)).alias("h"), F.transform("lines", lambda x: F.length(x) + 1).alias("s")))))
+    once = once.select("doc", "h", F.inline(F.array(F.struct("s", F.reverse("s").alias("reversed")))))
+    once = once.select("doc", "h", F.inline(F.array(F.struct(_reach(F.col("s"), least_characters).alias("ahead"), F.reverse(_reach(F.col("reversed"), least_characters)).alias("back")))))
+    ahead = F.transform("ahead", lambda n, i: _place(i + 1, n))
+    # A window that is the shortest in both directions counts once.
+    back = F.transform("back", lambda n, i: F.when(~F.get("ahead", i + 1 - n).eqNullSafe(n), _place(i + 2 - n, n)))
+    found = once.select("doc", "h", F.explode(F.array_compact(F.concat(ahead, back))).alias("place"))
+    return found.select("doc", "place", F.xxhash64(_lines_at(F.col("h"), F.col("place"))).alias("hash"))
+
+
+def _reach(sizes: Column, least_characters: int) -> Column:
+    """For each line, the lines of the shortest window that begins there, or null if the text ends before."""
+
+    def count(size: Column, i: Column) -> Column:
+        two = size + F.get(sizes, i + 1)
+        # Every line counts as one character at least.
+        rest = F.slice(sizes, i + 1, max(2, least_characters))
+        step = lambda a, x: F.when((a.n >= 2) & (a.size >= least_characters), a).otherwise(F.struct((a.n + 1).alias("n"), (a.size + x).alias("size")))
+        longer = F.aggregate(rest, F.struct(F.lit(0).alias("n"), F.lit(0).alias("size")), step, lambda a: F.when((a.n >= 2) & (a.size >= least_characters), a.n))
+        return F.when(two >= least_characters, 2).when(two + F.get(sizes, i + 2) >= least_characters, 3).otherwise(longer)
+
+    return F.transform(sizes, count)
 
 
-def _place(start: Column, end: Column) -> Column:
-    return F.shiftleft(start.cast("long"), 32) + (end - start + 1)
+def _place(start: Column, lines: Column) -> Column:
+    return F.shiftleft(start.cast("long"), 32) + lines
 
 
 def _lines_at(lines: Column, place: Column) -> Column:
@@ -82,8 +91,8 @@ def _bytes(lines: Column, place: Column) -> Column:
 
 
 def _without(lines: Column, removed: Column) -> Column:
-    """A text's lines outside the removed places, which are taken in order."""
+    """A text's lines outside the removed places, which are taken in order and may overlap."""
     start = F.array_append(F.transform(F.sort_array(removed), lambda p: F.shiftright(p, 32).cast("int")), F.size(lines) + 1)
     after = F.array_prepend(F.transform(F.sort_array(removed), lambda p: (F.shiftright(p, 32) + p.bitwiseAND(F.lit(0xFFFFFFFF))).cast("int")), F.lit(1))
-    gaps = F.zip_with(after, start, lambda a, b: F.array_join(F.slice(lines, a, b - a), ""))
+    gaps = F.zip_with(after, start, lambda a, b: F.array_join(F.slice(lines, a, F.greatest(b - a, F.lit(0))), ""))
     return F.array_join(gaps, "")
