@@ -129,6 +129,13 @@ def test_shared_passages_go_from_first_to_last_line(spark):
     assert {r.doc_id: r.text for r in line_dedup.remove_repeated_chunks(docs).collect()} == dict(enumerate(wanted))
 
 
+def test_copies_of_whole_texts_leave_nothing(spark):
+    # Made-up texts: short lines around long ones, and a single line.
+    texts = ["Yes. No. " + "A much longer sentence stands between the short ones here. " * 2 + "So. It ends, now.", "one line without any mark " * 4]
+    docs = spark.createDataFrame([(i, texts[i % 2]) for i in range(6)], "doc_id long, text string")
+    assert {r.doc_id: r.text for r in line_dedup.remove_repeated_chunks(docs, drop_emptied=True).collect()} == dict(enumerate(texts))
+
+
 def test_tokens_equal_another_library_and_decode(spark):
     tiktoken = pytest.importorskip("tiktoken")
     path = os.path.join(os.environ["TOKENIZER_DIR"], byte_bpe.RANKS_FILE)

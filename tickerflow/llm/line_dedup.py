@@ -23,8 +23,8 @@ LEAST_CHARACTERS = 60
 def remove_repeated_chunks(docs: DataFrame, least_characters: int = LEAST_CHARACTERS, drop_emptied: bool = False) -> DataFrame:
     """``docs`` with repeated passages cut from ``text``; all rows and columns stay.
 
-    ``docs`` needs ``doc_id`` and ``text``.  A passage has several lines and ``least_characters`` or
-    more, each line's end counted as one.  Each of its lines stays in the document with the smallest
+    ``docs`` needs ``doc_id`` and ``text``.  A passage has several lines, or is the one line of a text,
+    and has ``least_characters`` or more, each line's end counted as one.  Each of its lines stays in the document with the smallest
     doc_id, at its first place in such a passage there.  White space at a passage's end doesn't count
     when passages are compared.  Null texts and rows with a null doc_id are returned as they are; rows
     that repeat a doc_id lose the same places.  A text that is repeated as a whole becomes empty, or
@@ -65,7 +65,10 @@ def _windows(texts: DataFrame, least_characters: int) -> DataFrame:
 
 
 def _reach(sizes: Column, least_characters: int) -> Column:
-    """For each line, the lines of the shortest window that begins there, or null if the text ends before."""
+    """For each line, the lines of the shortest window that begins there, or null if the text ends before.
+
+    A text of one line is a window too, so that its copies are found.
+    """
 
     def count(size: Column, i: Column) -> Column:
         two = size + F.get(sizes, i + 1)
@@ -73,7 +76,8 @@ def _reach(sizes: Column, least_characters: int) -> Column:
         rest = F.slice(sizes, i + 1, max(2, least_characters))
         step = lambda a, x: F.when((a.n >= 2) & (a.size >= least_characters), a).otherwise(F.struct((a.n + 1).alias("n"), (a.size + x).alias("size")))
         longer = F.aggregate(rest, F.struct(F.lit(0).alias("n"), F.lit(0).alias("size")), step, lambda a: F.when((a.n >= 2) & (a.size >= least_characters), a.n))
-        return F.when(two >= least_characters, 2).when(two + F.get(sizes, i + 2) >= least_characters, 3).otherwise(longer)
+        whole = (F.size(sizes) == 1) & (size >= least_characters)
+        return F.when(whole, 1).when(two >= least_characters, 2).when(two + F.get(sizes, i + 2) >= least_characters, 3).otherwise(longer)
 
     return F.transform(sizes, count)
 
