@@ -186,6 +186,22 @@ def test_license_notices(spark):
     assert [got[i] for i in range(6)] == [["Apache-2.0"], ["Apache-2.0"], [], [], [], []]
 
 
+def test_headers_and_full_texts_of_licenses(spark):
+    # Made-up files with the usual headers, as they stand in source code.
+    gnu = "# This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU {0}General Public License as published by\n# the Free Software Foundation, either version {1} of the License, or\n# (at your option) any later version.\n#\n# This program is distributed in the hope that it will be useful,\n# but WITHOUT ANY WARRANTY; without even the implied warranty of\n# MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the\n# GNU {0}General Public License for more details.\nimport os\n"
+    wanted = {
+        gnu.format("", 3): ["GPL-3.0"], gnu.format("", 2): ["GPL-2.0"], gnu.format("Lesser ", "2.1"): ["LGPL-2.1"], gnu.format("Affero ", 3): ["AGPL-3.0"],
+        "/* This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy of the MPL was not distributed with this\n * file, You can obtain one at http://mozilla.org/MPL/2.0/. */": ["MPL-2.0"],
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": ["CC-BY-SA-4.0"],
+        "The text is licensed under a Creative Commons Attribution 4.0 International License.": ["CC-BY-4.0"],
+    }
+    full = {name: text for name, text in licenses.TEMPLATES if len(text) > 10_000}
+    texts = [*wanted, *(f"before {text} after" for text in full.values())]
+    got = {r.doc_id: {n.license for n in r.notices} for r in licenses.find_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert [got[i] for i in range(len(wanted))] == [set(x) for x in wanted.values()]
+    assert len(full) > 6 and all(name in got[len(wanted) + i] for i, name in enumerate(full))
+
+
 def test_toxicity_ignores_identity_terms():
     # Made-up sentences: a group is named in toxic ones only, yet must not raise the score much.
     rng = random.Random(2)

@@ -8,8 +8,11 @@ but for a chance of ``MISS``.  Windows that do are compared with the template sh
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Iterator
+from itertools import groupby
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -18,17 +21,9 @@ from pyspark.sql import functions as F
 
 from tickerflow.llm.words import ALPHANUMERIC, mix, shingles, split_words, text_slices
 
-#: Notices by the license they stand for.
-TEMPLATES = (
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("Apache-2.0", "Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an AS IS BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied."),
-    ("MIT", "Released under the MIT License."),
-    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files, to deal in the Software without restriction."),
-    ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met."),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("proprietary", "All rights reserved."),
-)
+#: Notices, file headers and full texts by the license that they stand for, one to a line.
+TEMPLATES_FILE = Path(__file__).with_name("license_templates.jsonl")
+TEMPLATES = tuple((row["license"], row["text"]) for row in map(json.loads, TEMPLATES_FILE.read_text(encoding="utf-8").splitlines()))
 WIDTH = 3
 CONTAINED = 0.8
 MISS = 1e-3
@@ -101,12 +96,25 @@ class Templates:
             yield last
 
 
+def best_matches(matches: list[tuple[int, int, int, int, float]]) -> list[tuple[int, int, int, int, float]]:
+    """One row's matches without those of which nine tenths lie in a match with a larger share.
+
+    The texts of a license's versions differ in a few words only, so that each is found in the others.
+    """
+
+    def beaten(m) -> bool:
+        return m[4] < 1 and any(o[4] > m[4] and 10 * (min(o[3], m[3]) - max(o[2], m[2])) >= 9 * (m[3] - m[2]) for o in matches)
+
+    return [m for m in matches if not beaten(m)]
+
+
 def find_licenses(docs: DataFrame, templates=TEMPLATES, contained: float = CONTAINED) -> DataFrame:
     """(doc_id, notices) for each row of ``docs`` (doc_id, text): the license notices in its whole text.
 
     Each notice has its license, its first word's place, its number of words, and the share of the
-    template's shingles found.  Overlapping finds of one template are one notice.  Words are runs of
-    letters and digits with A-Z in lower case; a template needs three.  Null texts have no notices.
+    template's shingles found.  Overlapping finds of one template are one notice, and of templates that
+    resemble each other the closest counts.  Words are runs of letters and digits with A-Z in lower
+    case; a template needs three.  Null texts have no notices.
     """
     known = Templates(templates, contained)
 
@@ -114,8 +122,8 @@ def find_licenses(docs: DataFrame, templates=TEMPLATES, contained: float = CONTA
         for batch in batches:
             for at, texts in text_slices(batch.column(1)):
                 rows: list[list[dict]] = [[] for _ in range(len(texts))]
-                for row, t, begin, end, share in known.find(split_words(texts, ALPHANUMERIC)):
-                    rows[row].append({"license": known.names[t], "first_word": begin, "n_words": end - begin, "contained": share})
+                for row, matches in groupby(known.find(split_words(texts, ALPHANUMERIC)), key=lambda m: m[0]):
+                    rows[row] = [{"license": known.names[t], "first_word": begin, "n_words": end - begin, "contained": share} for _, t, begin, end, share in best_matches(list(matches))]
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, len(texts)), pa.array(rows, _NOTICES)], names=["doc_id", "notices"])
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).mapInArrow(
