@@ -178,6 +178,9 @@ def test_archives_round_trip_with_pushed_filters(spark):
     assert bytes(got["urn:page:4"].payload).decode() == "ünï\r\n\r\n" and got["urn:page:3"].payload_length == 0
     assert got["urn:page:2"].payload_digest == base64.b32encode(hashlib.sha1(b"same").digest()).decode()
     assert [r.record_id for r in read.where("record_type = 'response' AND target_uri LIKE 'http://a/%'").collect()] == ["urn:page:3"]
+    for column in ("record_id", "record_type", "target_uri", "refers_to", "payload_digest"):
+        value = got["urn:page:1"][column]
+        assert {r.record_id for r in read.where(read[column] == value).collect()} == {i for i, r in got.items() if r[column] == value}
 
 
 def test_license_notices(spark):

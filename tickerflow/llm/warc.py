@@ -197,6 +197,7 @@ def records(stream: io.BufferedReader, wanted=lambda row: True) -> Iterator[dict
         headers = _read_headers(stream)
         row = {column: headers.get(name.lower()) for name, column in _HEADERS.items()}
         row |= {c: row[c].strip("<>") for c in ("record_id", "refers_to") if row[c]}
+        row["payload_digest"] = (row["payload_digest"] or "").removeprefix("sha1:") or None
         left = int(headers["content-length"])
         if not wanted(row):
             while left:
@@ -205,12 +206,12 @@ def records(stream: io.BufferedReader, wanted=lambda row: True) -> Iterator[dict
         block = stream.read(left)
         head, _, payload = block.partition(b"\r\n\r\n")
         http = _read_headers(io.BytesIO(head + b"\r\n\r\n"))
-        digest = (row["payload_digest"] or "").removeprefix("sha1:")
+        digest = row["payload_digest"]
         revisit = row["record_type"] == "revisit"
         if digest and not revisit and payload_digest(payload) != digest:
             raise ValueError(f"the payload of {row['record_id']} doesn't have its digest")
         length = int(http.get("content-length", 0)) if revisit else len(payload)
-        yield row | {"payload_digest": digest or None, "payload_length": length, "payload": None if revisit else payload}
+        yield row | {"payload_length": length, "payload": None if revisit else payload}
 
 
 def _read_headers(stream) -> dict[str, str]:
