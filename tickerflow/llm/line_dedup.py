@@ -33,12 +33,13 @@ def remove_repeated_chunks(docs: DataFrame, least_characters: int = LEAST_CHARAC
     known = docs.where("doc_id IS NOT NULL")
     texts = known.select(F.col("doc_id").alias("doc"), F.col("text").alias("body"))
     windows = stored(_windows(texts, least_characters), "line-windows")
-    repeated = windows.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash")
+    # Read from a table of their own, so that Spark can split the join's tasks at a common passage.
+    repeated = stored(windows.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash"), "line-repeats")
     suspects = windows.join(repeated, "hash").groupBy("doc").agg(F.collect_set("place").alias("places"))
     read = texts.join(suspects, "doc").select("doc", F.inline(F.array(F.struct("places", F.split("body", LINE_END).alias("lines")))))
     # Bytes are compared by their SHA-256, since windows overlap.
     read = stored(read.select("doc", "lines", F.explode("places").alias("place")).select("doc", "place", F.unhex(F.sha2(_bytes(F.col("lines"), F.col("place")), 256)).alias("passage")), "line-passages")
-    firsts = read.groupBy("passage").agg(F.count("*").alias("n"), F.min(F.struct("doc", "place")).alias("first")).where("n > 1").drop("n")
+    firsts = stored(read.groupBy("passage").agg(F.count("*").alias("n"), F.min(F.struct("doc", "place")).alias("first")).where("n > 1").drop("n"), "line-firsts")
     removed = read.join(firsts, "passage").where(F.struct("doc", "place") != F.col("first")).groupBy("doc").agg(F.collect_set("place").alias("removed"))
     # The row is kept in one column, so that none of its names can clash.
     rows = known.select(F.struct(*known.columns).alias("row")).join(removed, F.col("row.doc_id") == F.col("doc"), "left")
@@ -71,13 +72,16 @@ def _reach(sizes: Column, least_characters: int) -> Column:
     """
 
     def count(size: Column, i: Column) -> Column:
-        two = size + F.get(sizes, i + 1)
         # Every line counts as one character at least.
         rest = F.slice(sizes, i + 1, max(2, least_characters))
         step = lambda a, x: F.when((a.n >= 2) & (a.size >= least_characters), a).otherwise(F.struct((a.n + 1).alias("n"), (a.size + x).alias("size")))
         longer = F.aggregate(rest, F.struct(F.lit(0).alias("n"), F.lit(0).alias("size")), step, lambda a: F.when((a.n >= 2) & (a.size >= least_characters), a.n))
-        whole = (F.size(sizes) == 1) & (size >= least_characters)
-        return F.when(whole, 1).when(two >= least_characters, 2).when(two + F.get(sizes, i + 2) >= least_characters, 3).otherwise(longer)
+        found, total = F.when((F.size(sizes) == 1) & (size >= least_characters), 1), size
+        # Most windows are found by these few sums, which are faster than the loop.
+        for n in range(2, 8):
+            total = total + F.get(sizes, i + n - 1)
+            found = found.when(total >= least_characters, n)
+        return found.otherwise(longer)
 
     return F.transform(sizes, count)
 
