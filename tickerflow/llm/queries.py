@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerflow.llm import byte_bpe, decontamination, licenses, line_dedup, line_labels, near_duplicates, pitman_yor, toxicity, warc
+from tickerflow.llm import byte_bpe, decontamination, licenses, line_dedup, line_labels, near_duplicates, phrases, pitman_yor, sentence_pieces, toxicity, warc
 from tickerflow.sources.stage import run_folder
 
 
@@ -87,3 +87,16 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
 def texts_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents, with passages of several lines that occur more than once left in one place only."""
     return line_dedup.remove_repeated_chunks(table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language whose words occur together most above chance."""
+    return phrases.collocations(table(spark, data_dir, "documents"))
+
+
+def sentence_piece_round_trip(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Encode every text with SentencePiece, decode the ids again, and give digests of both directions."""
+    model = sentence_pieces.read_model(spark, model_path or os.path.join(os.environ["TOKENIZER_DIR"], sentence_pieces.MODEL_FILE))
+    encoded = sentence_pieces.encode(table(spark, data_dir, "documents"), model)
+    listed = encoded.select("doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"))
+    return sentence_pieces.decode(listed, model, keep=["n_tokens", "ids_sha256"]).select("doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256"))
