@@ -57,9 +57,12 @@ def neighbourhood(form: Column) -> Column:
 
 
 def near_words(words: DataFrame) -> DataFrame:
-    """(word, n, other, other_n) for every two words one inserted, deleted or replaced character apart, in both orders."""
-    listed = words.select("word", "n", F.explode(neighbourhood(reduced(F.col("word")))).alias("form"))
-    others = words.select(F.col("word").alias("other"), F.col("n").alias("other_n"), reduced(F.col("word")).alias("form"))
+    """(word, n, other, other_n) for every two words one inserted, deleted or replaced character apart, in both orders.
+
+    ``words`` has each word's reduced ``form`` as a stored column, since it goes into every neighbour.
+    """
+    listed = words.select("word", "n", F.explode(neighbourhood(F.col("form"))).alias("form"))
+    others = words.select(F.col("word").alias("other"), F.col("n").alias("other_n"), "form")
     return listed.join(others, "form").where("word != other AND levenshtein(word, other, 1) = 1").drop("form")
 
 
@@ -72,13 +75,14 @@ def variants(words: DataFrame, dominance: int = DOMINANCE) -> DataFrame:
     word, form, root (the last form when forms are followed; the word itself without one), n, n_near
     (words one edit away) and form_n.
     """
-    words = stored(words.select("word", "n"), "spelling-words")
+    words = stored(words.select("word", "n", reduced(F.col("word")).alias("form")), "spelling-words")
     best = F.min(F.struct((-F.col("other_n")).alias("rank"), "other"))
     near = near_words(words).groupBy("word", "n").agg(F.count("*").alias("n_near"), best.alias("best"))
     form = F.when(-F.col("best.rank") >= dominance * F.col("n"), F.struct(F.col("best.other").alias("form"), (-F.col("best.rank")).alias("form_n")))
     near = stored(near.select("word", "n_near", form.alias("found")).select("word", "n_near", "found.*"), "spelling-forms")
     return (
-        words.join(near, "word", "left")
+        words.drop("form")
+        .join(near, "word", "left")
         .join(_roots(near.where("form IS NOT NULL").select("word", F.col("form").alias("root"))), "word", "left")
         .select("word", "form", F.coalesce("root", "word").alias("root"), "n", F.coalesce("n_near", F.lit(0)).cast("long").alias("n_near"), "form_n")
     )
