@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickerflow.operators import features as ops
+from tickerflow.operators import point_in_time
 from tickerflow.operators import walk_forward as wf
 from tickerflow.operators.cross_section import split_needed
 from tickerflow.operators.indicators import with_macd
@@ -115,3 +116,12 @@ def walk_forward_folds(spark: SparkSession, data_dir: str) -> DataFrame:
 def assign_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     fm = stored_feature_matrix(spark, data_dir)
     return wf.assign_folds(fm, wf.trading_calendar(fm))
+
+
+def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the features of every date from what had arrived by its cut-off; returns the stored table."""
+    words = tables.sentiment_lexicon(spark, data_dir), tables.sentiment_modifiers(spark, data_dir)
+    sentiment = point_in_time.known_sentiment(tables.headlines(spark, data_dir), *words)
+    path = os.path.join(run_folder(spark, "point_in_time_features"), "features")
+    write_table(point_in_time.point_in_time_features(tables.price_bars(spark, data_dir), sentiment), path)
+    return spark.read.parquet(path)

@@ -6,11 +6,13 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tickerflow.operators import news as ops
 from tickerflow.operators import quality
 from tickerflow.plans import inputs
 from tickerflow.sources import tables
+from tickerflow.sources.csv_files import read_csv
 from tickerflow.sources.stage import run_folder, write_table
 
 
@@ -67,3 +69,9 @@ def approx_distinct_titles(spark: SparkSession, data_dir: str, rsd: float = 0.01
         F.col("headlines").cast("bigint"),
         F.least(F.col("estimate"), F.col("headlines")).cast("bigint").alias("distinct_titles"),
     )
+
+
+def read_news_exports(spark: SparkSession, path: str) -> DataFrame:
+    """headline_id, published and title of every row in the vendors' CSV exports at ``path``."""
+    fields = [tables.HEADLINES[name] for name in ("headline_id", "published", "title")]
+    return read_csv(spark, path, StructType(fields))

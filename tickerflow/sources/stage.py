@@ -15,6 +15,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickerflow.sources.csv_files import read_csv, write_csv
+
 SUCCESS_MARKER = "_SUCCESS"
 
 
@@ -112,11 +114,10 @@ def materialize(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
 
 def write_stage(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Overwrite a stage table as Parquet (default) or as headed CSV, as older stages exchange it."""
-    writer = df.write.mode("overwrite")
     if fmt == "csv":
-        writer.option("header", True).csv(path)
+        write_csv(df, path)
     elif fmt == "parquet":
-        writer.parquet(path)
+        df.write.mode("overwrite").parquet(path)
     else:
         raise ValueError(f"unknown stage format {fmt!r}")
 
@@ -129,14 +130,7 @@ def read_stage(spark: SparkSession, path: str, schema, fmt: str = "parquet") ->
     if not path_exists(spark, path):
         raise FileNotFoundError(f"stage table {path} does not exist")
     if fmt == "csv":
-        return (
-            spark.read.schema(schema)
-            .option("header", True)
-            .option("escape", '"')
-            .option("multiLine", True)
-            .option("enforceSchema", False)
-            .csv(path)
-        )
+        return read_csv(spark, path, schema)
     if fmt == "parquet":
         return spark.read.schema(schema).parquet(path)
     raise ValueError(f"unknown stage format {fmt!r}")
