@@ -12,7 +12,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("price_bars", "headlines", "universe", "sentiment_lexicon", "sentiment_modifiers")
+TABLES = ("price_bars", "corporate_actions", "headlines", "story_tickers", "universe", "sentiment_lexicon", "sentiment_modifiers")
 
 
 @pytest.fixture(scope="session")

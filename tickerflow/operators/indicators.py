@@ -131,6 +131,34 @@ def with_macd(panel: DataFrame, fast: int = 12, slow: int = 26, signal: int = 9)
     return panel.groupBy("ticker").applyInPandas(ema_pass, schema)
 
 
+def continue_macd(panel: DataFrame, fast: int = 12, slow: int = 26, signal: int = 9) -> DataFrame:
+    """Fill in the averages of a panel whose first rows of each ticker already have them.
+
+    The last of those rows is all that the averages after it need, so the rest of the ticker's
+    history may be absent.  A ticker without such rows starts at its first close.
+    """
+    names = panel.columns
+
+    def ema_pass(pdf):
+        pdf = pdf.sort_values("date", kind="mergesort").reset_index(drop=True)
+        known = int(pdf["macd_signal"].notna().sum())
+
+        def average(values, column, span):
+            start = pdf[column].iloc[known - 1 : known] if known else values.iloc[:0]
+            rest = type(values)([*start, *values.iloc[known:]], dtype="float64")
+            return rest.ewm(span=span, adjust=False).mean().to_numpy()[len(start) :]
+
+        new = slice(known, None)
+        pdf.loc[new, "ema_12"] = average(pdf["close"], "ema_12", fast)
+        pdf.loc[new, "ema_26"] = average(pdf["close"], "ema_26", slow)
+        pdf.loc[new, "macd_line"] = pdf["ema_12"] - pdf["ema_26"]
+        pdf.loc[new, "macd_signal"] = average(pdf["macd_line"], "macd_signal", signal)
+        pdf.loc[new, "macd_histogram"] = pdf["macd_line"] - pdf["macd_signal"]
+        return pdf[names]
+
+    return panel.groupBy("ticker").applyInPandas(ema_pass, panel.schema)
+
+
 def with_time_series_features(panel: DataFrame) -> DataFrame:
     """All per-ticker features of the feature matrix on a clean panel.
 

@@ -54,14 +54,15 @@ def first_deliveries(headlines: DataFrame) -> DataFrame:
     )
 
 
+def failure_reason() -> Column:
+    """Why a story with ``date`` and ``title`` can't be used; NULL for a clean one."""
+    return F.when(F.col("date").isNull(), F.lit("bad_date")).when(F.col("title").isNull() | (F.col("title") == ""), F.lit("no_title"))
+
+
 def validate_stories(headlines: DataFrame) -> DataFrame:
     """Stories with ``date`` and a failure ``reason`` (NULL when the story is clean)."""
     stories = first_deliveries(headlines).withColumn("date", published_day("published"))
-    reason = (
-        F.when(F.col("date").isNull(), F.lit("bad_date"))
-        .when(F.col("title").isNull() | (F.col("title") == ""), F.lit("no_title"))
-    )
-    return stories.withColumn("reason", reason)
+    return stories.withColumn("reason", failure_reason())
 
 
 def clean_headlines(headlines: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -209,6 +210,11 @@ def macro_sentiment(scored: DataFrame, start: str = DEFAULT_START, end: str = DE
     daily = in_range.groupBy("date").agg(
         F.avg("score").alias("macro_sentiment"), F.count(F.lit(1)).alias("macro_news_volume")
     )
+    return smoothed(daily)
+
+
+def smoothed(daily: DataFrame) -> DataFrame:
+    """Add the three-news-day mean to a table of one row per news day, and drop its first two days."""
     w = Window.orderBy("date")
     return (
         daily.withColumn("macro_sentiment_3d", F.avg("macro_sentiment").over(w.rowsBetween(-2, 0)))
@@ -216,3 +222,36 @@ def macro_sentiment(scored: DataFrame, start: str = DEFAULT_START, end: str = DE
         .where(F.col("_n") >= 3)
         .select("date", "macro_sentiment", "macro_news_volume", "macro_sentiment_3d")
     )
+
+
+def sentiment_by_publisher(scored: DataFrame, start: str = DEFAULT_START, end: str = DEFAULT_END) -> DataFrame:
+    """Each outlet's part in a day's sentiment, from scored stories with the ``publisher`` of their first delivery.
+
+    Returns date, publisher, mean_score, headlines, share of the day's stories and others_mean_score
+    (the day without the outlet; NULL if it has no other).  A NULL publisher is an outlet of its own.
+    """
+    rows = scored.where(F.col("date").between(F.lit(start).cast("date"), F.lit(end).cast("date")))
+    own = rows.groupBy("date", "publisher").agg(F.sum("score").alias("score"), F.count("*").alias("headlines"))
+    day = own.groupBy("date").agg(F.sum("score").alias("day_score"), F.sum("headlines").alias("day_headlines"))
+    return own.join(day, "date").select(
+        "date",
+        "publisher",
+        (F.col("score") / F.col("headlines")).alias("mean_score"),
+        "headlines",
+        (F.col("headlines") / F.col("day_headlines")).alias("share"),
+        F.try_divide(F.col("day_score") - F.col("score"), F.col("day_headlines") - F.col("headlines")).alias("others_mean_score"),
+    )
+
+
+def ticker_sentiment(scored: DataFrame, tags: DataFrame, start: str = DEFAULT_START, end: str = DEFAULT_END) -> DataFrame:
+    """Daily sentiment of each ticker from the stories tagged with it, smoothed over its last three news days.
+
+    ``tags`` has headline_id and ticker; repeated pairs count once, and tags of unknown stories
+    nowhere.  Like the macro series, each ticker's starts with its third news day.
+    """
+    rows = scored.where(F.col("date").between(F.lit(start).cast("date"), F.lit(end).cast("date")))
+    tagged = rows.join(tags.select("headline_id", "ticker").distinct(), "headline_id")
+    daily = tagged.groupBy("ticker", "date").agg(F.avg("score").alias("ticker_sentiment"), F.count("*").alias("ticker_news_volume"))
+    own = Window.partitionBy("ticker").orderBy("date")
+    smooth = daily.withColumns({"ticker_sentiment_3d": F.avg("ticker_sentiment").over(own.rowsBetween(-2, 0)), "day": F.row_number().over(own)})
+    return smooth.where("day >= 3").drop("day")

@@ -381,3 +381,21 @@ def drawdowns(report: DataFrame) -> DataFrame:
         "recovery_date",
         F.coalesce("days_under_water", F.lit(0)).cast("bigint").alias("days_under_water"),
     )
+
+
+def quintile_returns(picks: DataFrame, parts: int = 5) -> DataFrame:
+    """Mean next-day return by fifth of each date's ranking, from ranked rows (``top_picks``) with ``target_fwd_return``.
+
+    The first fifth holds the highest predictions; dates with fewer than ``parts`` rows are left out.
+    Returns quintile, dates, rows, mean_return (each date counts equally) and hit_rate (share of dates
+    on which the fifth beats all of the date's rows).
+    """
+    dates = picks.groupBy("date").agg(F.count("*").alias("m"), F.avg("target_fwd_return").alias("all")).where(F.col("m") >= parts)
+    quintile = (F.floor(parts * (F.col("daily_rank") - 1) / F.col("m")) + 1).cast("int")
+    daily = picks.join(dates, "date").groupBy("date", "all", quintile.alias("quintile")).agg(F.count("*").alias("n"), F.avg("target_fwd_return").alias("mean"))
+    return daily.groupBy("quintile").agg(
+        F.count("*").alias("dates"),
+        F.sum("n").alias("rows"),
+        F.avg("mean").alias("mean_return"),
+        F.avg((F.col("mean") > F.col("all")).cast("double")).alias("hit_rate"),
+    )

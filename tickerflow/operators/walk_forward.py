@@ -160,6 +160,25 @@ class FoldResult:
     importances: list[float]
 
 
+def fit_forest(rows: DataFrame, settings: ForestSettings = ForestSettings(), features=FEATURES) -> RandomForestRegressionModel:
+    """A forest fitted to the target of all ``rows``."""
+    train = assembler(features).transform(rows).repartition(settings.partitions, "ticker", "date").select("features", "target").cache()
+    model = forest(settings).fit(train)
+    train.unpersist()
+    return model
+
+
+def latest_window(calendar: DataFrame, before, train_size: int = TRAIN_SIZE):
+    """(train_start, train_end) for predictions on the date ``before``: the newest dates earlier than it.
+
+    As in every fold, the date just before the predicted one is left out.  Raises without enough dates.
+    """
+    newest = calendar.where(F.col("date") < F.lit(before)).orderBy(F.desc("date")).limit(train_size).collect()
+    if len(newest) < train_size:
+        raise ValueError(f"a final fit needs {train_size} trading dates before {before}; there are {len(newest)}")
+    return newest[-1]["date"], newest[1]["date"]
+
+
 def _fit_one(spark: SparkSession, matrix: DataFrame, f, model_dir: str, settings: ForestSettings, features) -> FoldResult:
     path = os.path.join(model_dir, f"fold={f['fold']}")
     rows = rows_between(matrix, f["train_start"], f["train_end"])
@@ -168,9 +187,7 @@ def _fit_one(spark: SparkSession, matrix: DataFrame, f, model_dir: str, settings
     if is_complete(spark, os.path.join(path, "data")):  # the part of a saved forest that is written last
         model = RandomForestRegressionModel.load(path)
     else:
-        train = assembler(features).transform(rows).repartition(settings.partitions, "ticker", "date").select("features", "target").cache()
-        model = forest(settings).fit(train)
-        train.unpersist()
+        model = fit_forest(rows, settings, features)
         model.write().overwrite().save(path)
     importances = list(model.featureImportances.toArray())
     return FoldResult(int(f["fold"]), int(train_rows), int(test_rows), path, importances)

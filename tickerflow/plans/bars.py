@@ -8,7 +8,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerflow.operators import bars as ops
-from tickerflow.operators import quality
+from tickerflow.operators import history, quality
+from tickerflow.operators import total_return as adjusted
 from tickerflow.operators.upsert import merge_bars, read_current_bars
 from tickerflow.plans import inputs
 from tickerflow.sources import tables
@@ -63,3 +64,17 @@ def panel_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def universe_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.universe_coverage(tables.price_bars(spark, data_dir), tables.universe(spark, data_dir))
+
+
+def bar_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each delivered bar with the time it was current."""
+    path = run_folder(spark, "bar_history")
+    history.merge_history(spark, path, tables.price_bars(spark, data_dir))
+    return history.bar_history(spark, path)
+
+
+def total_return_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the clean panel's closes adjusted for dividends, with total returns; returns the stored table."""
+    path = os.path.join(run_folder(spark, "total_return_panel"), "panel")
+    write_table(adjusted.total_return_panel(inputs.clean_panel(spark, data_dir), tables.read_table(spark, data_dir, "corporate_actions")), path)
+    return spark.read.parquet(path)

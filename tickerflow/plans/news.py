@@ -75,3 +75,16 @@ def read_news_exports(spark: SparkSession, path: str) -> DataFrame:
     """headline_id, published and title of every row in the vendors' CSV exports at ``path``."""
     fields = [tables.HEADLINES[name] for name in ("headline_id", "published", "title")]
     return read_csv(spark, path, StructType(fields))
+
+
+def sentiment_by_publisher(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each outlet's mean score, stories and share of every news day."""
+    first = tables.read_table(spark, data_dir, "headlines").groupBy("headline_id").agg(F.min_by("publisher", "received_at").alias("publisher"))
+    return ops.sentiment_by_publisher(inputs.scored_headlines(spark, data_dir).join(first, "headline_id"))
+
+
+def ticker_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the daily sentiment of every ticker from the stories tagged with it; returns the stored table."""
+    path = os.path.join(run_folder(spark, "ticker_sentiment"), "ticker_sentiment")
+    write_table(ops.ticker_sentiment(inputs.scored_headlines(spark, data_dir), tables.read_table(spark, data_dir, "story_tickers")), path)
+    return spark.read.parquet(path)

@@ -56,3 +56,12 @@ def backtest_job(spark: SparkSession, predictions: DataFrame, out_dir: str, top_
     for row in spark.read.parquet(metrics_path).collect():
         log.info("backtest %s: %s", row["portfolio"], row.asDict())
     return daily
+
+
+def quintile_report(predictions: DataFrame) -> DataFrame:
+    """Next-day return by fifth of the predictions; logs how far the top fifth is above the bottom one."""
+    quintiles = ops.quintile_returns(ops.top_picks(predictions))
+    mean = {row["quintile"]: row["mean_return"] for row in quintiles.collect()}
+    if mean:
+        log.info("top quintile minus bottom quintile: %.6f a day", mean[1] - mean[5])
+    return quintiles

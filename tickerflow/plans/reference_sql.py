@@ -1,7 +1,8 @@
 r"""Reference statements in DuckDB's dialect that state what the deterministic jobs return.
 
 They run over the landed tables registered as views under their own names
-(price_bars, headlines, universe, sentiment_lexicon, sentiment_modifiers)
+(price_bars, corporate_actions, headlines, story_tickers, universe,
+sentiment_lexicon, sentiment_modifiers)
 and are used by the test-suite to cross-check the Spark plans on a second
 engine.  They favour plainness over speed (the exponential averages fold a
 running list, which is quadratic in a ticker's history).  Every division
@@ -642,7 +643,81 @@ SELECT CAST(lag AS INTEGER) AS lag,
 FROM pairs GROUP BY lag"""
 )
 
+BAR_HISTORY = f"""WITH {CURRENT_BARS_CTE},
+deliveries AS (
+  SELECT * FROM bars WHERE day IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY ticker, day, ingested_at ORDER BY date_text DESC) = 1
+),
+compared AS (
+  SELECT *, row(open, high, low, close, adj_close, volume) IS NOT DISTINCT FROM lag(row(open, high, low, close, adj_close, volume)) OVER k AS same
+  FROM deliveries WINDOW k AS (PARTITION BY ticker, day ORDER BY ingested_at)
+)
+SELECT ticker, day AS date, CAST(row_number() OVER k AS INTEGER) AS version, open, high, low, close, adj_close, volume,
+       ingested_at AS valid_from, lead(ingested_at) OVER k AS valid_to
+FROM compared WHERE NOT same WINDOW k AS (PARTITION BY ticker, day ORDER BY ingested_at)"""
+
+TOTAL_RETURN_PANEL = f"""WITH {RETURNS_CTE},
+actions AS (
+  SELECT DISTINCT ticker, ex_date, kind, value FROM corporate_actions WHERE value > 0 AND isfinite(value)
+),
+amounts AS (
+  SELECT d.ticker, d.ex_date,
+         d.value / coalesce((SELECT product(s.value) FROM actions s WHERE s.kind = 'split' AND s.ticker = d.ticker AND s.ex_date > d.ex_date), 1) AS amount,
+         (SELECT max_by(c.close, c.date) FROM clean c WHERE c.ticker = d.ticker AND c.date < d.ex_date) AS base,
+         (SELECT count(*) FROM clean c WHERE c.ticker = d.ticker AND c.date >= d.ex_date) AS after
+  FROM actions d WHERE d.kind = 'dividend'
+),
+factors AS (SELECT ticker, ex_date, 1 - amount / base AS factor FROM amounts WHERE amount < base AND after > 0),
+adjusted AS (
+  SELECT r.ticker, r.date, r.close, r.log_return,
+         coalesce((SELECT product(f.factor) FROM factors f WHERE f.ticker = r.ticker AND f.ex_date > r.date), 1) AS adj_factor
+  FROM ret r
+)
+SELECT ticker, date, close, adj_factor, close * adj_factor AS adj_close,
+       CASE WHEN log_return IS NOT NULL THEN ln(close * adj_factor / lag(close * adj_factor) OVER (PARTITION BY ticker ORDER BY date)) END AS total_return
+FROM adjusted"""
+
+SENTIMENT_BY_PUBLISHER = f"""WITH {SCORED_CTE},
+outlets AS (SELECT DISTINCT ON (headline_id) headline_id, publisher FROM headlines ORDER BY headline_id, received_at),
+news AS (SELECT date, publisher, score FROM scored JOIN outlets USING (headline_id) WHERE date BETWEEN DATE '2020-01-31' AND DATE '2024-12-30')
+SELECT n.date, n.publisher, avg(score) AS mean_score, count(*) AS headlines,
+       count(*) / (SELECT count(*) FROM news o WHERE o.date = n.date) AS share,
+       (SELECT avg(o.score) FROM news o WHERE o.date = n.date AND o.publisher IS DISTINCT FROM n.publisher) AS others_mean_score
+FROM news n GROUP BY n.date, n.publisher"""
+
+TICKER_SENTIMENT = f"""WITH {SCORED_CTE},
+tagged AS (
+  SELECT ticker, date, avg(score) AS ticker_sentiment, count(*) AS ticker_news_volume
+  FROM scored JOIN (SELECT DISTINCT headline_id, ticker FROM story_tickers) USING (headline_id)
+  WHERE date BETWEEN DATE '2020-01-31' AND DATE '2024-12-30' GROUP BY ticker, date
+)
+SELECT ticker, date, ticker_sentiment, ticker_news_volume,
+       avg(ticker_sentiment) OVER (PARTITION BY ticker ORDER BY date ROWS BETWEEN 2 PRECEDING AND CURRENT ROW) AS ticker_sentiment_3d
+FROM tagged QUALIFY row_number() OVER (PARTITION BY ticker ORDER BY date) >= 3"""
+
+FEATURE_DRIFT = f"""WITH {_CALENDAR_CTE},
+long AS (
+  UNPIVOT (SELECT date, {FEATURE_COLUMNS} FROM (
+    SELECT * REPLACE (CAST(macro_news_volume AS DOUBLE) AS macro_news_volume) FROM matrix))
+  ON {FEATURE_COLUMNS} INTO NAME feature VALUE value
+),
+sides AS (
+  SELECT fold, feature, value + 0.0 AS value, CAST(date <= train_end AS INTEGER) AS train, CAST(date >= test_start AS INTEGER) AS test
+  FROM long JOIN folds ON date BETWEEN train_start AND train_end OR date BETWEEN test_start AND test_end
+),
+shares AS (
+  SELECT fold, feature, sum(train) OVER g AS train_rows, sum(test) OVER g AS test_rows, sum(train) OVER v AS train, sum(test) OVER v AS test
+  FROM sides WINDOW g AS (PARTITION BY fold, feature), v AS (PARTITION BY fold, feature ORDER BY value)
+)
+SELECT fold, feature, CAST(train_rows AS BIGINT) AS train_rows, CAST(test_rows AS BIGINT) AS test_rows, max(abs(train / train_rows - test / test_rows)) AS ks
+FROM shares GROUP BY fold, feature, train_rows, test_rows"""
+
 REFERENCE_SQL = {
+    "bar_history": BAR_HISTORY,
+    "total_return_panel": TOTAL_RETURN_PANEL,
+    "sentiment_by_publisher": SENTIMENT_BY_PUBLISHER,
+    "ticker_sentiment": TICKER_SENTIMENT,
+    "feature_drift": FEATURE_DRIFT,
     "ingest_bars": INGEST_BARS,
     "clean_panel": CLEAN_PANEL,
     "upsert_bars": UPSERT_BARS,

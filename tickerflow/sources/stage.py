@@ -57,6 +57,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def list_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in ``path``; none if it doesn't exist."""
+    fs, p = _hadoop_fs(spark, path)
+    return [st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory()] if fs.exists(p) else []
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """A stage table is complete once its writer committed the success marker."""
     return path_exists(spark, path.rstrip("/") + "/" + SUCCESS_MARKER)

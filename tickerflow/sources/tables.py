@@ -56,7 +56,22 @@ SENTIMENT_MODIFIERS = T.StructType(
     [T.StructField("token", T.StringType()), T.StructField("kind", T.StringType())]
 )
 
+CORPORATE_ACTIONS = T.StructType(
+    [
+        T.StructField("ticker", T.StringType()),
+        T.StructField("ex_date", T.DateType()),
+        T.StructField("kind", T.StringType()),
+        T.StructField("value", T.DoubleType()),
+    ]
+)
+
+STORY_TICKERS = T.StructType(
+    [T.StructField("headline_id", T.LongType()), T.StructField("ticker", T.StringType())]
+)
+
 SCHEMAS = {
+    "corporate_actions": CORPORATE_ACTIONS,
+    "story_tickers": STORY_TICKERS,
     "price_bars": PRICE_BARS,
     "headlines": HEADLINES,
     "universe": UNIVERSE,

@@ -1,93 +1,64 @@
-"""The keyed stories table: one row per headline id, its earliest delivery, validated and scored.
+"""The stories table (one row per headline id, its earliest delivery, scored) and daily sums of its scores.
 
-Partitioned by a hash bucket of the id; a merge rewrites only the buckets
-its batch touches.  Scores are stored with the story, so a merge scores only
-the stories whose earliest delivery it changed.
+Stories are kept by the month they first arrived in, so a merge rewrites the current month and the
+few older ones whose stories an even earlier delivery replaces.  Only such new stories are scored.
+Daily sums change by what a merge adds and takes away; they are exact decimals, so nothing is left
+behind when a story moves to another day.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tickerflow.operators import news
-from tickerflow.sources.stage import ensure_checkpoint_dir, path_exists
+from tickerflow.sources.stage import ensure_checkpoint_dir
+from tickerflow.sources.store import Store
 
-BUCKETS = 64
-STORY_COLUMNS = ("headline_id", "received_at", "published", "title", "date", "reason", "score", "bucket")
-STORY_SCHEMA = T.StructType(
-    [
-        T.StructField("headline_id", T.LongType()),
-        T.StructField("received_at", T.TimestampType()),
-        T.StructField("published", T.StringType()),
-        T.StructField("title", T.StringType()),
-        T.StructField("date", T.DateType()),
-        T.StructField("reason", T.StringType()),
-        T.StructField("score", T.DoubleType()),
-        T.StructField("bucket", T.IntegerType()),
-    ]
-)
+DELIVERY = ("received_at", "published", "title")
+STORIES = "headline_id long, received_at timestamp, published string, title string, date date, reason string, score double, month int"
+DAILY = "date date, score decimal(38, 18), stories long, year int"
 
 
-def read_stories(spark: SparkSession, target_path: str) -> DataFrame:
-    """The stories table (empty before the first merge), read with its declared schema."""
-    if not path_exists(spark, target_path):
-        return spark.createDataFrame([], STORY_SCHEMA)
-    return spark.read.schema(STORY_SCHEMA).parquet(target_path)
+def put_stories(store: Store, deliveries: DataFrame, lexicon: DataFrame, modifiers: DataFrame) -> None:
+    """Merge headline deliveries into the store's ``stories`` and ``daily_news``, without a commit."""
+    ensure_checkpoint_dir(deliveries.sparkSession)
+    fresh = news.first_deliveries(deliveries.select("headline_id", *DELIVERY))
+    stories = store.read("stories", STORIES)
+    known = stories.join(fresh.select("headline_id"), "headline_id", "left_semi").select("headline_id", F.struct(*DELIVERY).alias("known"), "month", F.struct("date", "score").alias("old"))
+    fresh = fresh.join(known, "headline_id", "left").where(F.col("known").isNull() | (F.struct(*DELIVERY) < F.col("known")))
+    fresh = fresh.select("headline_id", *DELIVERY, F.col("month").alias("old_month"), "old")
+    scored = _scored(fresh, lexicon, modifiers).checkpoint(eager=True)
+    months = [r["m"] for r in scored.select(F.explode(F.array("month", "old_month")).alias("m")).where("m IS NOT NULL").distinct().collect()]
+    if not months:
+        return
+    kept = store.read("stories", STORIES, months).join(scored.select("headline_id"), "headline_id", "left_anti")
+    store.write("stories", kept.unionByName(scored.drop("old", "old_month")), "month", months)
+    _put_daily(store, scored)
 
 
-def _winners(rows: DataFrame) -> DataFrame:
-    """Earliest delivery per id; on an exact tie a stored (already scored) row wins."""
-    unscored = F.when(F.col("score").isNull() & F.col("reason").isNull(), F.lit(1)).otherwise(F.lit(0))
-    first = F.min(F.struct("received_at", "published", "title", unscored.alias("_u"), "date", "reason", "score"))
-    return rows.groupBy("headline_id").agg(first.alias("w")).select(
-        "headline_id", "w.received_at", "w.published", "w.title", "w.date", "w.reason", "w.score", "w._u"
-    )
+def _scored(fresh: DataFrame, lexicon: DataFrame, modifiers: DataFrame) -> DataFrame:
+    """Validate new stories and score the clean ones."""
+    stories = fresh.withColumn("date", news.published_day("published")).withColumn("month", F.date_format("received_at", "yyyyMM").cast("int"))
+    stories = stories.withColumn("reason", news.failure_reason())
+    clean = news.score_headlines(stories.where("reason IS NULL"), lexicon, modifiers)
+    return clean.unionByName(stories.where("reason IS NOT NULL").withColumn("score", F.lit(None).cast("double")))
 
 
-def merge_stories(
-    spark: SparkSession, target_path: str, deliveries: DataFrame, lexicon: DataFrame, modifiers: DataFrame
-) -> int:
-    """Merge headline deliveries into the stories table at ``target_path``; returns buckets rewritten."""
-    ensure_checkpoint_dir(spark)
-    fresh = news.first_deliveries(deliveries.select("headline_id", "published", "title", "received_at"))
-    fresh = fresh.withColumns(
-        {"date": F.lit(None).cast("date"), "reason": F.lit(None).cast("string"), "score": F.lit(None).cast("double")}
-    ).withColumn("bucket", F.pmod(F.xxhash64("headline_id"), F.lit(BUCKETS)).cast("int"))
-    fresh = fresh.checkpoint(eager=True)
-    buckets = [r["bucket"] for r in fresh.select("bucket").distinct().collect()]
-    if not buckets:
-        return 0
-    rows = fresh.drop("bucket")
-    # Stored rows carry their validation and score, so they are never re-scored.
-    stored = read_stories(spark, target_path).where(F.col("bucket").isin(buckets)).drop("bucket")
-    won = _winners(stored.unionByName(rows))
-    done = won.where(F.col("_u") == 0).drop("_u")
-    todo = won.where(F.col("_u") == 1).drop("_u", "date", "reason", "score")
-    validated = todo.withColumn("date", news.published_day("published"))
-    validated = validated.withColumn(
-        "reason",
-        F.when(F.col("date").isNull(), F.lit("bad_date")).when(
-            F.col("title").isNull() | (F.col("title") == ""), F.lit("no_title")
-        ),
-    )
-    clean = news.score_headlines(validated.where(F.col("reason").isNull()), lexicon, modifiers)
-    failed = validated.where(F.col("reason").isNotNull()).withColumn("score", F.lit(None).cast("double"))
-    merged = done.unionByName(clean.select(*done.columns)).unionByName(failed.select(*done.columns))
-    merged = merged.withColumn("bucket", F.pmod(F.xxhash64("headline_id"), F.lit(BUCKETS)).cast("int"))
-    merged = merged.checkpoint(eager=True)
-    (
-        merged.select(*STORY_COLUMNS)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
-        .parquet(target_path)
-    )
-    return len(buckets)
+def _put_daily(store: Store, scored: DataFrame) -> None:
+    """Add new stories to their days' sums, and take those that they replace away."""
+    changes = scored.select(F.inline(F.array(F.struct("date", "score", F.lit(1).alias("sign")), F.struct("old.date", "old.score", F.lit(-1).alias("sign"))))).where("score IS NOT NULL")
+    changes = changes.select("date", (F.col("score").cast("decimal(20, 18)") * F.col("sign")).cast("decimal(38, 18)").alias("score"), F.col("sign").cast("long").alias("stories"), F.year("date").alias("year"))
+    changes = changes.groupBy("date", "year").agg(F.sum("score").cast("decimal(38, 18)").alias("score"), F.sum("stories").alias("stories")).checkpoint(eager=True)
+    years = [r["year"] for r in changes.select("year").distinct().collect()]
+    if not years:
+        return
+    sums = store.read("daily_news", DAILY, years).unionByName(changes).groupBy("date", "year")
+    sums = sums.agg(F.sum("score").cast("decimal(38, 18)").alias("score"), F.sum("stories").alias("stories")).where("stories > 0")
+    store.write("daily_news", sums, "year", years)
 
 
-def scored_clean_stories(spark: SparkSession, target_path: str) -> DataFrame:
-    """Clean, scored stories (headline_id, date, title, score) from the stories table."""
-    stories = read_stories(spark, target_path)
-    return stories.where(F.col("reason").isNull()).select("headline_id", "date", "title", "score")
+def stored_sentiment(store: Store, start: str = news.DEFAULT_START, end: str = news.DEFAULT_END) -> DataFrame:
+    """The macro sentiment table from the daily sums: one row per news day, no story is read."""
+    daily = store.read("daily_news", DAILY).where(F.col("date").between(F.lit(start).cast("date"), F.lit(end).cast("date")))
+    return news.smoothed(daily.select("date", (F.col("score").cast("double") / F.col("stories")).alias("macro_sentiment"), F.col("stories").alias("macro_news_volume")))
