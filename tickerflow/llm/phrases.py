@@ -4,14 +4,16 @@ Every task counts phrases in a shallow trie over word ids.  Its leaves are hash
 grows too large bursts into a node with smaller containers.  When a task's trie is full, whole
 subtrees leave it as sorted runs, and Spark merges the runs of each prefix in one partition.
 
-A phrase can only be frequent if the words and pairs in it are.  Words are counted first, then pairs
-of frequent words, then longer phrases of frequent pairs.  What is frequent reaches the tasks as a
-filter of fixed size, which may let a rare phrase through to be counted, but never stops a frequent one.
+A phrase can only be frequent if both phrases in it that are one word shorter are.  Words are counted
+first, then pairs of frequent words, then triples of frequent pairs, and so on.  What is frequent
+reaches the tasks as a filter of fixed size, which may let a rare phrase through to be counted, but
+never stops a frequent one.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import islice
 
 import numpy as np
@@ -30,7 +32,7 @@ TOP = 2000
 PIECE_END = np.isin(np.arange(256), [*b".,;:!?", *range(0x0A, 0x0E)])
 #: Bytes of words: all but these, the blank and the tab.
 WORD_BYTES = ~PIECE_END & ~np.isin(np.arange(256), [0x20, 0x09])
-#: Bits of the filter of frequent words or pairs; it takes 8 MB at any size of the input.
+#: Bits of the filter of frequent phrases; it takes 8 MB at any size of the input.
 FILTER_BITS = 1 << 26
 #: Phrases that one container, and one task's trie, may hold.
 CONTAINER_PHRASES, TRIE_PHRASES = 1 << 14, 1 << 20
@@ -88,19 +90,18 @@ def _phrases(head: bytes, below: dict) -> Iterator[tuple[bytes, int]]:
 
 
 def _places(ids: list) -> object:
-    """Where a word or a pair stands in the filter; works on numpy arrays and on Spark columns.
+    """Where a phrase stands in the filter; works on numpy arrays and on Spark columns.
 
     Ids are spread evenly, so their own bits will do.
     """
     if isinstance(ids[0], Column):
-        mixed = ids[0] if len(ids) == 1 else ids[0].bitwiseXOR(F.shiftrightunsigned(ids[1], 17))
+        mixed = reduce(lambda a, x: F.shiftrightunsigned(a, 9).bitwiseXOR(x), ids)
         return mixed.bitwiseAND(F.lit(FILTER_BITS - 1))
-    mixed = ids[0] if len(ids) == 1 else ids[0] ^ (ids[1] >> np.uint64(17))
-    return mixed & np.uint64(FILTER_BITS - 1)
+    return reduce(lambda a, x: (a >> np.uint64(9)) ^ x, ids) & np.uint64(FILTER_BITS - 1)
 
 
 def frequent_filter(phrases: DataFrame, width: int) -> np.ndarray:
-    """A bit for each place at which one of the ``phrases`` of ``width`` words (one or two) stands."""
+    """A bit for each place at which one of the ``phrases``, all of ``width`` words, stands."""
     place = _places([F.col("words")[i] for i in range(width)])
     cells = phrases.select(place.alias("place")).groupBy(F.expr("shiftright(place, 6)").alias("cell"))
     rows = cells.agg(F.expr("bit_or(shiftleft(1L, int(place & 63)))").alias("bits")).toArrow()
@@ -119,11 +120,10 @@ def _word_ids(words: Words, lang_ids: np.ndarray) -> np.ndarray:
     return mix(words.values ^ np.repeat(lang_ids.view(np.uint64), np.diff(words.first)))
 
 
-def _neighbours(words: Words) -> np.ndarray:
-    """Whether each word and the next one stand in the same piece of the same text."""
+def _pieces(words: Words) -> np.ndarray:
+    """A number for each word that tells its piece of its text from all others; it never falls."""
     row = np.repeat(np.arange(words.rows), np.diff(words.first))
-    piece = np.cumsum(PIECE_END[words.data])[words.begins] + row
-    return piece[1:] == piece[:-1]
+    return np.cumsum(PIECE_END[words.data])[words.begins] + row
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -141,8 +141,8 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _phrase_runs(texts: DataFrame, widths: range, found: np.ndarray, trie_phrases: int) -> DataFrame:
-    """Sorted runs of (words, n): phrases of ``widths`` words whose words, or pairs for more than two, are in the filter."""
+def _phrase_runs(texts: DataFrame, width: int, found: np.ndarray, trie_phrases: int) -> DataFrame:
+    """Sorted runs of (w1, w2, ..., n): phrases of ``width`` words whose shorter phrases are in the filter."""
     shared = texts.sparkSession.sparkContext.broadcast(found)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -150,46 +150,37 @@ def _phrase_runs(texts: DataFrame, widths: range, found: np.ndarray, trie_phrase
         for batch in batches:
             for at, rows in text_slices(batch.column(2)):
                 words = split_words(rows, WORD_BYTES)
-                ids = _word_ids(words, batch.column(1).slice(at, len(rows)).to_numpy())
-                if len(ids) < 2:
+                size = len(words.values) - width + 1
+                if size <= 0:
                     continue
-                # Pairs of neighbours that a frequent phrase may hold.
-                linked = _neighbours(words)
-                if widths[0] == 2:
-                    known = _in_filter(shared.value, [ids])
-                    linked &= known[1:] & known[:-1]
-                else:
-                    linked &= _in_filter(shared.value, [ids[:-1], ids[1:]])
-                for width in widths:
-                    for phrase, n in _distinct(ids, linked, width):
-                        trie.add(phrase, n)
+                ids, piece = _word_ids(words, batch.column(1).slice(at, len(rows)).to_numpy()), _pieces(words)
+                known = _in_filter(shared.value, [ids[k : k + size + 1] for k in range(width - 1)])
+                begins = np.flatnonzero(known[:-1] & known[1:] & (piece[:size] == piece[width - 1 :]))
+                for phrase, n in _distinct(ids, begins, width):
+                    trie.add(phrase, n)
                 if trie.size > trie_phrases:
-                    yield from _record_batches(trie.spill(keep=trie_phrases // 2))
-        yield from _record_batches(trie.spill())
+                    yield from _record_batches(trie.spill(keep=trie_phrases // 2), width)
+        yield from _record_batches(trie.spill(), width)
 
-    return texts.mapInArrow(run, "words array<long>, n long")
+    return texts.mapInArrow(run, ", ".join(f"w{i} long" for i in range(1, width + 1)) + ", n long")
 
 
-def _distinct(ids: np.ndarray, linked: np.ndarray, width: int) -> Iterator[tuple[bytes, int]]:
-    """The distinct phrases of ``width`` words in which each pair is ``linked``, and how often each occurs."""
-    size = len(linked) - width + 2
-    if size <= 0:
-        return iter(())
-    at = np.flatnonzero(np.logical_and.reduce([linked[k : k + size] for k in range(width - 1)]))
-    value = np.zeros(len(at), np.uint64)
+def _distinct(ids: np.ndarray, begins: np.ndarray, width: int) -> Iterator[tuple[bytes, int]]:
+    """The distinct phrases of ``width`` words at these places, and how often each occurs."""
+    value = np.zeros(len(begins), np.uint64)
     for k in range(width):
-        value = mix(value * np.uint64(3) + ids[at + k])
+        value = mix(value * np.uint64(3) + ids[begins + k])
     _, first, n = np.unique(value, return_index=True, return_counts=True)
-    phrases = np.ascontiguousarray(ids[at[first][:, None] + np.arange(width)])
+    phrases = np.ascontiguousarray(ids[begins[first][:, None] + np.arange(width)])
     return zip(phrases.view(f"V{ID * width}").ravel().tolist(), n.tolist())
 
 
-def _record_batches(run: Iterator[tuple[bytes, int]], rows: int = 1 << 16) -> Iterator[pa.RecordBatch]:
+def _record_batches(run: Iterator[tuple[bytes, int]], width: int, rows: int = 1 << 16) -> Iterator[pa.RecordBatch]:
     while part := list(islice(run, rows)):
         phrases, n = zip(*part)
-        edges = np.cumsum([0, *map(len, phrases)]) // ID
-        words = pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(np.frombuffer(b"".join(phrases), np.int64)))
-        yield pa.RecordBatch.from_arrays([words, pa.array(n, pa.int64())], names=["words", "n"])
+        ids = np.frombuffer(b"".join(phrases), np.int64).reshape(-1, width)
+        columns = [pa.array(np.ascontiguousarray(ids[:, i])) for i in range(width)]
+        yield pa.RecordBatch.from_arrays([*columns, pa.array(n, pa.int64())], names=[*(f"w{i + 1}" for i in range(width)), "n"])
 
 
 def collocations(docs: DataFrame, least_count: int = LEAST_COUNT, top: int = TOP, trie_phrases: int = TRIE_PHRASES) -> DataFrame:
@@ -211,9 +202,10 @@ def collocations(docs: DataFrame, least_count: int = LEAST_COUNT, top: int = TOP
     often = F.col("n") >= least_count
     counted = stored(counted.groupBy(F.when(often, F.col("id")).alias("id"), "lang", F.when(often, F.col("word")).alias("word")).agg(F.sum("n").alias("n")), "phrase-words")
     words = counted.where("id IS NOT NULL").select(F.array("id").alias("words"), "n")
-    pairs = _frequent(texts, range(2, 3), frequent_filter(words, 1), least_count, trie_phrases)
-    longer = _frequent(texts, range(3, LONGEST + 1), frequent_filter(pairs, 2), least_count, trie_phrases)
-    phrases = pairs.unionByName(longer)
+    by_width = [words]
+    for width in range(2, LONGEST + 1):
+        by_width.append(_frequent(texts, width, frequent_filter(by_width[-1], width - 1), least_count, trie_phrases))
+    phrases = reduce(DataFrame.unionByName, by_width[1:])
     # Where a longer phrase always holds a shorter one, so does one that is longer by one word.
     size = F.size("words") - 1
     held = phrases.select(F.explode(F.array(F.slice("words", 1, size), F.slice("words", 2, size))).alias("words"), "n")
@@ -225,11 +217,18 @@ def collocations(docs: DataFrame, least_count: int = LEAST_COUNT, top: int = TOP
     return ranked.where(F.col("rank") <= top).select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
 
 
-def _frequent(texts: DataFrame, widths: range, found: np.ndarray, least_count: int, trie_phrases: int) -> DataFrame:
-    """Merge the runs of each prefix of three words in one partition, and keep what is frequent."""
-    runs = _phrase_runs(texts, widths, found, trie_phrases).select(F.slice("words", 1, 3).alias("prefix"), "words", "n").repartition("prefix")
-    merged = runs.groupBy("prefix", "words").agg(F.sum("n").alias("n")).where(F.col("n") >= least_count)
-    return stored(merged.select("words", "n"), "phrase-counts")
+def _frequent(texts: DataFrame, width: int, found: np.ndarray, least_count: int, trie_phrases: int) -> DataFrame:
+    """Merge the runs of each prefix in one partition, and keep what is frequent.
+
+    A prefix is all but the last word, or the first two of a longer phrase; three bits of the next
+    word split it, so that a common one spreads while rows with the same words still lie together.
+    """
+    words = [f"w{i}" for i in range(1, width + 1)]
+    prefix = words[: min(width - 1, 2)]
+    split = F.col(words[len(prefix)]).bitwiseAND(F.lit(7)).cast("int").alias("split")
+    runs = _phrase_runs(texts, width, found, trie_phrases).select(*words, "n", split).repartition(*prefix, "split")
+    merged = runs.groupBy(*words, "split").agg(F.sum("n").alias("n")).where(F.col("n") >= least_count)
+    return stored(merged.select(F.array(*words).alias("words"), "n"), "phrase-counts")
 
 
 def _scores(phrases: DataFrame, parts: DataFrame, counted: DataFrame) -> DataFrame:
