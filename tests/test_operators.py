@@ -8,13 +8,14 @@ from __future__ import annotations
 import datetime as dt
 import math
 import random
+import statistics
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tickerflow.functions.columns import average_rank, full_frame, leading_day, rank_correlation
-from tickerflow.operators import bars, cross_section, diagnostics, evaluation, features, indicators, news, portfolio
+from tickerflow.operators import bars, cross_section, diagnostics, drift, evaluation, features, indicators, news, portfolio, total_return
 from tickerflow.operators import walk_forward as wf
 from tickerflow.sources import stage
 from tickerflow.sources.tables import PRICE_BARS
@@ -533,3 +534,59 @@ def test_fingerprint_sees_files_of_a_partitioned_table(spark, tmp_path):
     before = stage.input_fingerprint(spark, [path])
     spark.range(9).selectExpr("id", "0 AS part").write.mode("append").partitionBy("part").parquet(path)
     assert stage.input_fingerprint(spark, [path]) != before
+
+
+def test_total_returns_include_dividends(spark):
+    """Closes 10 and 9.5 with a dividend of 0.5 between them: shareholders lost nothing."""
+    clean = spark.createDataFrame([("A", D0, 10.0), ("A", D0 + dt.timedelta(days=1), 9.5), ("A", D0 + dt.timedelta(days=2), 9.5)], "ticker string, date date, close double")
+    ex = D0 + dt.timedelta(days=1)
+    actions = [("A", ex, "dividend", 1.0), ("A", ex, "dividend", 1.0), ("A", D0 + dt.timedelta(days=2), "split", 2.0), ("A", D0, "dividend", 3.0), ("A", ex, "dividend", -1.0), ("B", ex, "dividend", 1.0)]
+    got = total_return.total_return_panel(clean, spark.createDataFrame(actions, "ticker string, ex_date date, kind string, value double")).orderBy("date").collect()
+    assert [r.adj_factor for r in got] == pytest.approx([0.95, 1.0, 1.0])
+    assert got[0].total_return is None and [r.total_return for r in got[1:]] == pytest.approx([0.0, 0.0])
+
+
+def test_quintiles_of_six_rows(spark):
+    rows = [("ABCDEF"[i], D0, -float(i), float(i)) for i in range(6)] + [("A", D0 + dt.timedelta(days=1), 1.0, 9.0)]
+    picks = portfolio.top_picks(spark.createDataFrame(rows, "ticker string, date date, prediction double, target_fwd_return double"))
+    got = {r.quintile: (r.dates, r.rows, r.mean_return, r.hit_rate) for r in portfolio.quintile_returns(picks).collect()}
+    assert got == {1: (1, 2, 0.5, 0.0), 2: (1, 1, 2.0, 0.0), 3: (1, 1, 3.0, 1.0), 4: (1, 1, 4.0, 1.0), 5: (1, 1, 5.0, 1.0)}
+
+
+def test_drift_of_small_samples(spark):
+    first, second = days(2)
+    rows = [(first, v, z) for v, z in ((1.0, 0.0), (2.0, -0.0), (3.0, 0.0), (4.0, 0.0))] + [(second, v, -0.0) for v in (3.0, 4.0)]
+    roles = spark.createDataFrame([(first, 0, "train"), (second, 0, "test"), (first, 1, "train")], "date date, fold int, role string")
+    got = drift.feature_drift(spark.createDataFrame(rows, "date date, x double, zero double"), roles, ("x", "zero")).collect()
+    assert sorted(map(tuple, got)) == [(0, "x", 4, 2, 0.5), (0, "zero", 4, 2, 0.0)]
+
+
+def test_blocked_correlations_equal_brute_force(spark):
+    rng = random.Random(6)
+    flat = {"F": 0.01}
+    series = {t: {d: flat.get(t, rng.gauss(0, 0.02)) for d in days(30) if rng.random() < 0.8} for t in "ABCDEF"}
+    series["G"] = {D0: 0.5}
+    sample = spark.createDataFrame([(t, d, r) for t, s in series.items() for d, r in s.items()], "ticker string, date date, r double")
+    got = {(r.ticker_a, r.ticker_b): (r.corr, r.days) for r in diagnostics.return_correlation(sample, block_tickers=2).collect()}
+    assert len(got) == 49
+    for (a, b), (corr, n) in got.items():
+        both = sorted(series[a].keys() & series[b].keys())
+        x, y = [series[a][d] for d in both], [series[b][d] for d in both]
+        assert n == len(both)
+        if n < 2 or len(set(x)) == 1 or len(set(y)) == 1:
+            assert corr is None
+        else:
+            assert corr == pytest.approx(statistics.correlation(x, y), abs=1e-12)
+
+
+def test_final_window_skips_the_date_before_the_picks(spark):
+    calendar = spark.createDataFrame([(d,) for d in days(8)], "date date")
+    assert wf.latest_window(calendar, D0 + dt.timedelta(days=7), train_size=5) == (D0 + dt.timedelta(days=2), D0 + dt.timedelta(days=5))
+    with pytest.raises(ValueError, match="needs 5 trading dates"):
+        wf.latest_window(calendar, D0 + dt.timedelta(days=4), train_size=5)
+
+
+def test_top_features_order_ties_by_name(spark):
+    rows = [(0, "b", 0.5), (1, "b", 0.25), (0, "a", 0.375), (1, "a", 0.375), (0, "c", 0.5), (1, "c", 0.5)]
+    got = wf.top_features(spark.createDataFrame(rows, wf.IMPORTANCE_SCHEMA), k=2).orderBy("rank").collect()
+    assert [(r["rank"], r.feature, r.importance) for r in got] == [(1, "c", 0.5), (2, "a", 0.375)]
