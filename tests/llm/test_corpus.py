@@ -5,9 +5,11 @@ from __future__ import annotations
 import base64
 import collections
 import hashlib
+import math
 import os
 import random
 import re
+import zlib
 
 import numpy as np
 import pytest
@@ -251,6 +253,47 @@ def test_language_model_beats_single_words(spark):
     assert rows[0].train_tokens == sum(len(words(t)) + 1 for i, t in enumerate(texts) if not rows[i].held_out) + 2
 
 
+def test_language_model_counts_equal_brute_force(spark):
+    texts = varied_texts(60)
+    found = {r.doc_id: r for r in pitman_yor.log_probabilities(spark.createDataFrame(rows_of(texts), DOCS), partition_bytes=3000, restaurant_tokens=50).collect()}
+    tokens = {i: [*words(t), None] for i, t in enumerate(texts)}
+    # The row with a null id is learned from as well.
+    counts = collections.Counter(w for i, t in tokens.items() if zlib.crc32(str(i).encode()) % 10 for w in t) + collections.Counter(w for i, r in found.items() if i is None for w in ["one", None])
+    total = sum(counts.values())
+    for i, own in tokens.items():
+        r = found[i]
+        assert (r.n_tokens, r.n_known, r.train_tokens) == (len(own), sum(w in counts for w in own), total)
+        assert r.base_score == pytest.approx(sum(math.log10((counts[w] + 0.1) / (total + 0.1 * (len(counts) + 1))) for w in own))
+
+
+def test_language_model_tells_all_contexts_apart(spark):
+    # Made-up texts in which the two words before give the next one, in 10,000 contexts.
+    rng = random.Random(3)
+    following = {(a, b): rng.randrange(100) for a in range(100) for b in range(100)}
+    texts = []
+    for _ in range(1500):
+        own = [rng.randrange(100), rng.randrange(100)]
+        for i in range(60):
+            own.append(rng.randrange(100) if i % 6 == 5 else following[own[-2], own[-1]])
+        texts.append(" ".join(f"w{x}" for x in own))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for restaurant_tokens in (1 << 19, 400):
+        held = pitman_yor.log_probabilities(docs, 100_000, restaurant_tokens).where("held_out").selectExpr("sum(score) / sum(n_tokens)").first()[0]
+        # 47 of 63 tokens follow from their context, and the others are one in a hundred.
+        assert held > -1.1
+
+
+def test_chances_of_a_restaurant_add_up():
+    random_ = np.random.default_rng(2)
+    restaurant = np.repeat(np.arange(5), 40)
+    above = np.tile(random_.dirichlet(np.ones(40)), 5)
+    customers = random_.integers(0, 50, 200)
+    for _ in range(3):
+        tables = pitman_yor.seat(customers, pitman_yor._totals((customers > 0) * 1.0, restaurant), 0.8, above, random_)
+        assert ((tables <= customers) & ((tables > 0) == (customers > 0))).all()
+        assert np.bincount(restaurant, pitman_yor._chance(customers, tables, restaurant, 0.8, above)) == pytest.approx(np.ones(5))
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], DOCS)
     items = spark.createDataFrame([], "item_id long, text string")
