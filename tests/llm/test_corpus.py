@@ -138,6 +138,16 @@ def test_copies_of_whole_texts_leave_nothing(spark):
     assert {r.doc_id: r.text for r in line_dedup.remove_repeated_chunks(docs, drop_emptied=True).collect()} == dict(enumerate(texts))
 
 
+def test_groups_of_near_copies_lose_the_same_passages(spark):
+    # Made-up texts: the second and third are near copies, which share a passage with the first.
+    passage = "".join(f"Sentence {i} stands in several texts.\n" for i in range(4))
+    own = [f"Line {i} belongs to the copies alone.\n" for i in range(10)]
+    texts = ["A start.\n" + passage, "".join([*own[:5], passage, *own[5:]]), "".join([*own[:5], passage, "One line was edited here.\n", *own[6:]])]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    groups = spark.createDataFrame([(0, 0), (1, 1), (2, 1), (2, 1)], "doc_id long, component_id long")
+    assert {r.doc_id: r.text for r in line_dedup.remove_repeated_chunks(docs, groups=groups).collect()} == {0: texts[0], 1: texts[1].replace(passage, ""), 2: texts[2].replace(passage, "")}
+
+
 def test_tokens_equal_another_library_and_decode(spark):
     tiktoken = pytest.importorskip("tiktoken")
     path = os.path.join(os.environ["TOKENIZER_DIR"], byte_bpe.RANKS_FILE)

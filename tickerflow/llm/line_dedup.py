@@ -20,7 +20,7 @@ LINE_END = r"(?<=\n|[.,;:!?] )(?!\n)"
 LEAST_CHARACTERS = 60
 
 
-def remove_repeated_chunks(docs: DataFrame, least_characters: int = LEAST_CHARACTERS, drop_emptied: bool = False) -> DataFrame:
+def remove_repeated_chunks(docs: DataFrame, least_characters: int = LEAST_CHARACTERS, drop_emptied: bool = False, groups: DataFrame | None = None) -> DataFrame:
     """``docs`` with repeated passages cut from ``text``; all rows and columns stay.
 
     ``docs`` needs ``doc_id`` and ``text``.  A passage has several lines, or is the one line of a text,
@@ -29,6 +29,9 @@ def remove_repeated_chunks(docs: DataFrame, least_characters: int = LEAST_CHARAC
     when passages are compared.  Null texts and rows with a null doc_id are returned as they are; rows
     that repeat a doc_id lose the same places.  A text that is repeated as a whole becomes empty, or
     its row goes with ``drop_emptied``.
+
+    ``groups`` (doc_id, component_id) names groups of near copies.  Passages are then cut only if another
+    group has them too, or the same document before, so that copies are still alike and can be found later.
     """
     known = docs.where("doc_id IS NOT NULL")
     texts = known.select(F.col("doc_id").alias("doc"), F.col("text").alias("body"))
@@ -36,11 +39,18 @@ def remove_repeated_chunks(docs: DataFrame, least_characters: int = LEAST_CHARAC
     # Read from a table of their own, so that Spark can split the join's tasks at a common passage.
     repeated = stored(windows.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash"), "line-repeats")
     suspects = windows.join(repeated, "hash").groupBy("doc").agg(F.collect_set("place").alias("places"))
-    read = texts.join(suspects, "doc").select("doc", F.inline(F.array(F.struct("places", F.split("body", LINE_END).alias("lines")))))
+    owner = ["doc"]
+    if groups is not None:
+        groups = groups.groupBy(F.col("doc_id").alias("doc")).agg(F.min("component_id").alias("family"))
+        suspects, owner = suspects.join(groups, "doc", "left").withColumn("family", F.coalesce("family", "doc")), ["family", "doc"]
+    read = texts.join(suspects, "doc").select(*owner, F.inline(F.array(F.struct("places", F.split("body", LINE_END).alias("lines")))))
     # Bytes are compared by their SHA-256, since windows overlap.
-    read = stored(read.select("doc", "lines", F.explode("places").alias("place")).select("doc", "place", F.unhex(F.sha2(_bytes(F.col("lines"), F.col("place")), 256)).alias("passage")), "line-passages")
-    firsts = stored(read.groupBy("passage").agg(F.count("*").alias("n"), F.min(F.struct("doc", "place")).alias("first")).where("n > 1").drop("n"), "line-firsts")
-    removed = read.join(firsts, "passage").where(F.struct("doc", "place") != F.col("first")).groupBy("doc").agg(F.collect_set("place").alias("removed"))
+    read = stored(read.select(*owner, "lines", F.explode("places").alias("place")).select(*owner, "place", F.unhex(F.sha2(_bytes(F.col("lines"), F.col("place")), 256)).alias("passage")), "line-passages")
+    firsts = stored(read.groupBy("passage").agg(F.count("*").alias("n"), F.min(F.struct(*owner, "place")).alias("first")).where("n > 1").drop("n"), "line-firsts")
+    again = F.struct(*owner, "place") != F.col("first")
+    if groups is not None:
+        again &= (F.col("family") != F.col("first.family")) | (F.col("doc") == F.col("first.doc"))
+    removed = read.join(firsts, "passage").where(again).groupBy("doc").agg(F.collect_set("place").alias("removed"))
     # The row is kept in one column, so that none of its names can clash.
     rows = known.select(F.struct(*known.columns).alias("row")).join(removed, F.col("row.doc_id") == F.col("doc"), "left")
     lines = F.when(F.col("removed").isNotNull(), F.split("row.text", LINE_END)).alias("lines")
