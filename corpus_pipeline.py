@@ -24,8 +24,13 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut passages of several lines that other documents have too; drop texts of which nothing is left."""
-    return line_dedup.remove_repeated_chunks(docs, drop_emptied=True)
+    """Cut passages of several lines that other documents have too; drop texts of which nothing is left.
+
+    Near copies of one text lose the same passages and no others, so that the next stage still finds them.
+    Null texts, and rows with a null id, stay as they are.
+    """
+    groups = stored(near_duplicates.near_duplicates(docs).select("doc_id", "component_id"), "pipeline-groups")
+    return line_dedup.remove_repeated_chunks(docs, drop_emptied=True, groups=groups)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
