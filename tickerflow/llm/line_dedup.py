@@ -47,7 +47,8 @@ def remove_repeated_chunks(docs: DataFrame, least_characters: int = LEAST_CHARAC
     # Bytes are compared by their SHA-256, since windows overlap.
     read = stored(read.select(*owner, "lines", F.explode("places").alias("place")).select(*owner, "place", F.unhex(F.sha2(_bytes(F.col("lines"), F.col("place")), 256)).alias("passage")), "line-passages")
     firsts = stored(read.groupBy("passage").agg(F.count("*").alias("n"), F.min(F.struct(*owner, "place")).alias("first")).where("n > 1").drop("n"), "line-firsts")
-    again = F.struct(*owner, "place") != F.col("first")
+    # Windows that begin at the same line and differ in white space at the end are one place.
+    again = (F.col("doc") != F.col("first.doc")) | (F.shiftright("place", 32) != F.shiftright("first.place", 32))
     if groups is not None:
         again &= (F.col("family") != F.col("first.family")) | (F.col("doc") == F.col("first.doc"))
     removed = read.join(firsts, "passage").where(again).groupBy("doc").agg(F.collect_set("place").alias("removed"))
