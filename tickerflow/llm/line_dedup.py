@@ -1,10 +1,11 @@
-"""Repeated passages of several lines, found as short windows of lines that overlap.
-
-A text is cut into lines at line breaks, and after sentences and their clauses.  From each line on, and
-up to each line, goes the shortest window of several lines with enough characters.  Every passage that
-two texts share is made up of such windows, from its first line to its last, and they are the same
-wherever it is pasted.  Windows that occur more than once, byte by byte, are removed except in one
-place, and so whole passages are.  Only Spark expressions are used.
+"""Repeated passages of several lines, found by short chunks of lines and extended line by line.
+
+A text is cut into lines at line breaks, and after sentences and their clauses.  Its chunks are the
+shortest runs of several lines with enough characters.  Where a chunk begins and ends depends only on
+its own lines, so a passage has the same chunks wherever it is pasted, and every passage has one.
+Chunks that occur more than once by their hash are compared byte by byte with the copy that stays.
+A match then grows in both directions as long as the lines beside both copies are equal.  Only Spark
+expressions are used.
 """
 
 from __future__ import annotations
@@ -35,23 +36,23 @@ def remove_repeated_chunks(docs: DataFrame, least_characters: int = LEAST_CHARAC
     """
     known = docs.where("doc_id IS NOT NULL")
     texts = known.select(F.col("doc_id").alias("doc"), F.col("text").alias("body"))
-    windows = stored(_windows(texts, least_characters), "line-windows")
+    chunks = stored(_chunks(texts, least_characters), "line-chunks")
     # Read from a table of their own, so that Spark can split the join's tasks at a common passage.
-    repeated = stored(windows.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash"), "line-repeats")
-    suspects = windows.join(repeated, "hash").groupBy("doc").agg(F.collect_set("place").alias("places"))
+    repeated = stored(chunks.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash"), "line-repeats")
+    suspects = chunks.join(repeated, "hash").groupBy("doc").agg(F.collect_set(F.struct("start", "n", "before", "after")).alias("chunks"))
     owner = ["doc"]
     if groups is not None:
         groups = groups.groupBy(F.col("doc_id").alias("doc")).agg(F.min("component_id").alias("family"))
         suspects, owner = suspects.join(groups, "doc", "left").withColumn("family", F.coalesce("family", "doc")), ["family", "doc"]
-    read = texts.join(suspects, "doc").select(*owner, F.inline(F.array(F.struct("places", F.split("body", LINE_END).alias("lines")))))
-    # Bytes are compared by their SHA-256, since windows overlap.
-    read = stored(read.select(*owner, "lines", F.explode("places").alias("place")).select(*owner, "place", F.unhex(F.sha2(_bytes(F.col("lines"), F.col("place")), 256)).alias("passage")), "line-passages")
-    firsts = stored(read.groupBy("passage").agg(F.count("*").alias("n"), F.min(F.struct(*owner, "place")).alias("first")).where("n > 1").drop("n"), "line-firsts")
-    # Windows that begin at the same line and differ in white space at the end are one place.
-    again = (F.col("doc") != F.col("first.doc")) | (F.shiftright("place", 32) != F.shiftright("first.place", 32))
+    read = texts.join(suspects, "doc").select(*owner, F.inline(F.array(F.struct("chunks", F.split("body", LINE_END).alias("lines")))))
+    read = stored(read.select(*owner, "lines", F.inline("chunks")).select(*owner, "start", "n", *_passage()), "line-passages")
+    firsts = read.groupBy("passage").agg(F.count("*").alias("copies"), F.min(F.struct(*owner, "start", "before", "after")).alias("first"))
+    firsts = stored(firsts.where("copies > 1").drop("copies"), "line-firsts")
+    again = (F.col("doc") != F.col("first.doc")) | (F.col("start") != F.col("first.start"))
     if groups is not None:
         again &= (F.col("family") != F.col("first.family")) | (F.col("doc") == F.col("first.doc"))
-    removed = read.join(firsts, "passage").where(again).groupBy("doc").agg(F.collect_set("place").alias("removed"))
+    before, after = _equal_lines("before"), _equal_lines("after")
+    removed = read.join(firsts, "passage").where(again).groupBy("doc").agg(F.collect_set(_place(F.col("start") - before, F.col("n") + before + after)).alias("removed"))
     # The row is kept in one column, so that none of its names can clash.
     rows = known.select(F.struct(*known.columns).alias("row")).join(removed, F.col("row.doc_id") == F.col("doc"), "left")
     lines = F.when(F.col("removed").isNotNull(), F.split("row.text", LINE_END)).alias("lines")
@@ -61,25 +62,52 @@ def remove_repeated_chunks(docs: DataFrame, least_characters: int = LEAST_CHARAC
     return cut.select(*(F.col("cut").alias("text") if c == "text" else F.col("row")[c].alias(c) for c in docs.columns)).unionByName(docs.where("doc_id IS NULL"))
 
 
-def _windows(texts: DataFrame, least_characters: int) -> DataFrame:
-    """(doc, place, hash) for each window; place holds its first line and number of lines."""
+def _chunks(texts: DataFrame, least_characters: int) -> DataFrame:
+    """(doc, start, n, before, after, hash) for each chunk: its first line, its number of lines, and how many
+    lines beside it no chunk begins or ends with, so that only this chunk can find them."""
     lines = F.transform(F.split("body", LINE_END), lambda line: F.rtrim(line, F.lit(" \n")))
     # inline() computes the arrays once; in a plain column they would be computed again for each line.
     once = texts.select("doc", F.inline(F.array(F.struct(lines.alias("lines")))))
     once = once.select("doc", F.inline(F.array(F.struct(F.transform("lines", lambda x: F.xxhash64(x)).alias("h"), F.transform("lines", lambda x: F.length(x) + 1).alias("s")))))
-    once = once.select("doc", "h", F.inline(F.array(F.struct("s", F.reverse("s").alias("reversed")))))
-    once = once.select("doc", "h", F.inline(F.array(F.struct(_reach(F.col("s"), least_characters).alias("ahead"), F.reverse(_reach(F.col("reversed"), least_characters)).alias("back")))))
-    ahead = F.transform("ahead", lambda n, i: _place(i + 1, n))
-    # A window that is the shortest in both directions counts once.
-    back = F.transform("back", lambda n, i: F.when(~F.get("ahead", i + 1 - n).eqNullSafe(n), _place(i + 2 - n, n)))
-    found = once.select("doc", "h", F.explode(F.array_compact(F.concat(ahead, back))).alias("place"))
-    return found.select("doc", "place", F.xxhash64(_lines_at(F.col("h"), F.col("place"))).alias("hash"))
+    once = once.select("doc", "h", F.inline(F.array(F.struct(_reach(F.col("s"), least_characters).alias("ahead")))))
+    # A run that holds the one from the next line on is no shortest one.
+    runs = F.transform("ahead", lambda n, i: F.when(n <= F.coalesce(F.get("ahead", i + 1), n), F.struct((i + 1).alias("start"), n.alias("n"))))
+    once = once.select("doc", "h", F.inline(F.array(F.struct(F.array_compact(runs).alias("runs")))))
+    end = lambda run: run.start + run.n
+    found = F.transform(
+        "runs",
+        lambda run, k: F.struct(
+            run.start.alias("start"),
+            run.n.alias("n"),
+            (run.start - F.when(k > 0, F.get("runs", k - 1).start).otherwise(0) - 1).alias("before"),
+            (F.coalesce(end(F.get("runs", k + 1)) - 1, F.size("h") + 1) - end(run)).alias("after"),
+        ),
+    )
+    found = once.select("doc", "h", F.inline(found))
+    return found.select("doc", "start", "n", "before", "after", F.xxhash64(F.slice("h", F.col("start"), F.col("n"))).alias("hash"))
+
+
+def _passage() -> list[Column]:
+    """A chunk's text, and the lines before and after it, the nearest first; white space at the end doesn't count."""
+    bare = lambda text: F.rtrim(text, F.lit(" \n"))
+    start, n = F.col("start"), F.col("n")
+    before = F.reverse(F.slice("lines", start - F.col("before"), F.col("before")))
+    # The white space between two lines belongs to the later one here.
+    blank = lambda line: F.substr(line, F.length(bare(line)) + 1)
+    after = F.transform(F.slice("lines", start + n, F.col("after")), lambda line, i: F.concat(blank(F.get("lines", start + n + i - 2)), bare(line)))
+    return [bare(F.array_join(F.slice("lines", start, n), "")).alias("passage"), before.alias("before"), after.alias("after")]
+
+
+def _equal_lines(side: str) -> Column:
+    """How many lines on one side of a chunk equal those beside its first copy, from the chunk outwards."""
+    differs = F.array_position(F.zip_with(side, f"first.{side}", lambda a, b: ~a.eqNullSafe(b)), True)
+    return F.when(differs > 0, differs - 1).otherwise(F.size(side)).cast("int")
 
 
 def _reach(sizes: Column, least_characters: int) -> Column:
-    """For each line, the lines of the shortest window that begins there, or null if the text ends before.
+    """For each line, the lines of the shortest run that begins there, or null if the text ends before.
 
-    A text of one line is a window too, so that its copies are found.
+    A text of one line is a run too, so that its copies are found.
     """
 
     def count(size: Column, i: Column) -> Column:
@@ -88,7 +116,7 @@ def _reach(sizes: Column, least_characters: int) -> Column:
         step = lambda a, x: F.when((a.n >= 2) & (a.size >= least_characters), a).otherwise(F.struct((a.n + 1).alias("n"), (a.size + x).alias("size")))
         longer = F.aggregate(rest, F.struct(F.lit(0).alias("n"), F.lit(0).alias("size")), step, lambda a: F.when((a.n >= 2) & (a.size >= least_characters), a.n))
         found, total = F.when((F.size(sizes) == 1) & (size >= least_characters), 1), size
-        # Most windows are found by these few sums, which are faster than the loop.
+        # Most runs are found by these few sums, which are faster than the loop.
         for n in range(2, 8):
             total = total + F.get(sizes, i + n - 1)
             found = found.when(total >= least_characters, n)
@@ -101,14 +129,6 @@ def _place(start: Column, lines: Column) -> Column:
     return F.shiftleft(start.cast("long"), 32) + lines
 
 
-def _lines_at(lines: Column, place: Column) -> Column:
-    return F.slice(lines, F.shiftright(place, 32).cast("int"), place.bitwiseAND(F.lit(0xFFFFFFFF)).cast("int"))
-
-
-def _bytes(lines: Column, place: Column) -> Column:
-    return F.rtrim(F.array_join(_lines_at(lines, place), ""), F.lit(" \n"))
-
-
 def _without(lines: Column, removed: Column) -> Column:
     """A text's lines outside the removed places, which are taken in order and may overlap."""
     start = F.array_append(F.transform(F.sort_array(removed), lambda p: F.shiftright(p, 32).cast("int")), F.size(lines) + 1)
