@@ -68,6 +68,12 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, path.rstrip("/") + "/" + SUCCESS_MARKER)
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the same run made; never call it with a path from outside."""
+    fs, p = _hadoop_fs(spark, path)
+    fs.delete(p, True)
+
+
 def run_folder(spark: SparkSession, job: str, key: str | None = None) -> str:
     """A folder for one job's tables under the shared folder.
 
