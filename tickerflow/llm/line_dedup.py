@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickerflow.llm.storage import stored
+from tickerflow.llm.storage import discard, stored
 
 #: Empty lines belong to the line before them.
 LINE_END = r"(?<=\n|[.,;:!?] )(?!\n)"
@@ -45,14 +45,18 @@ def remove_repeated_chunks(docs: DataFrame, least_characters: int = LEAST_CHARAC
         groups = groups.groupBy(F.col("doc_id").alias("doc")).agg(F.min("component_id").alias("family"))
         suspects, owner = suspects.join(groups, "doc", "left").withColumn("family", F.coalesce("family", "doc")), ["family", "doc"]
     read = texts.join(suspects, "doc").select(*owner, F.inline(F.array(F.struct("chunks", F.split("body", LINE_END).alias("lines")))))
-    read = stored(read.select(*owner, "lines", F.inline("chunks")).select(*owner, "start", "n", *_passage()), "line-passages")
-    firsts = read.groupBy("passage").agg(F.count("*").alias("copies"), F.min(F.struct(*owner, "start", "before", "after")).alias("first"))
-    firsts = stored(firsts.where("copies > 1").drop("copies"), "line-firsts")
+    # Texts are cut inside the array, as a row for each chunk would carry all lines of its text.
+    read = stored(read.select(*owner, F.inline(F.transform("chunks", lambda chunk: _passage(F.col("lines"), chunk)))), "line-passages")
+    discard(chunks)
+    firsts = read.groupBy("hash", "passage").agg(F.count("*").alias("copies"), F.min(F.struct(*owner, "start", "before", "after")).alias("first"))
+    # Where all copies of a hash have the same bytes, the hash stands for them, and texts need not move again.
+    firsts = firsts.groupBy("hash").agg(F.count("*").alias("passages"), F.max("copies").alias("copies"), F.min("first").alias("first"))
+    firsts = stored(firsts.where("passages = 1 AND copies > 1").select("hash", "first"), "line-firsts")
     again = (F.col("doc") != F.col("first.doc")) | (F.col("start") != F.col("first.start"))
     if groups is not None:
         again &= (F.col("family") != F.col("first.family")) | (F.col("doc") == F.col("first.doc"))
     before, after = _equal_lines("before"), _equal_lines("after")
-    removed = read.join(firsts, "passage").where(again).groupBy("doc").agg(F.collect_set(_place(F.col("start") - before, F.col("n") + before + after)).alias("removed"))
+    removed = read.drop("passage").join(firsts, "hash").where(again).groupBy("doc").agg(F.collect_set(_place(F.col("start") - before, F.col("n") + before + after)).alias("removed"))
     # The row is kept in one column, so that none of its names can clash.
     rows = known.select(F.struct(*known.columns).alias("row")).join(removed, F.col("row.doc_id") == F.col("doc"), "left")
     lines = F.when(F.col("removed").isNotNull(), F.split("row.text", LINE_END)).alias("lines")
@@ -87,15 +91,22 @@ def _chunks(texts: DataFrame, least_characters: int) -> DataFrame:
     return found.select("doc", "start", "n", "before", "after", F.xxhash64(F.slice("h", F.col("start"), F.col("n"))).alias("hash"))
 
 
-def _passage() -> list[Column]:
+def _passage(lines: Column, chunk: Column) -> Column:
     """A chunk's text, and the lines before and after it, the nearest first; white space at the end doesn't count."""
     bare = lambda text: F.rtrim(text, F.lit(" \n"))
-    start, n = F.col("start"), F.col("n")
-    before = F.reverse(F.slice("lines", start - F.col("before"), F.col("before")))
+    end = chunk.start + chunk.n
     # The white space between two lines belongs to the later one here.
     blank = lambda line: F.substr(line, F.length(bare(line)) + 1)
-    after = F.transform(F.slice("lines", start + n, F.col("after")), lambda line, i: F.concat(blank(F.get("lines", start + n + i - 2)), bare(line)))
-    return [bare(F.array_join(F.slice("lines", start, n), "")).alias("passage"), before.alias("before"), after.alias("after")]
+    after = F.transform(F.slice(lines, end, chunk.after), lambda line, i: F.concat(blank(F.get(lines, end + i - 2)), bare(line)))
+    passage = bare(F.array_join(F.slice(lines, chunk.start, chunk.n), ""))
+    return F.struct(
+        chunk.start.alias("start"),
+        chunk.n.alias("n"),
+        passage.alias("passage"),
+        F.xxhash64(passage).alias("hash"),
+        F.reverse(F.slice(lines, chunk.start - chunk.before, chunk.before)).alias("before"),
+        after.alias("after"),
+    )
 
 
 def _equal_lines(side: str) -> Column:

@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+from weakref import WeakKeyDictionary
+
 from pyspark.sql import DataFrame
 
-from tickerflow.sources.stage import run_folder, shared_folder
+from tickerflow.sources.stage import remove_folder, run_folder, shared_folder
+
+#: Where each stored table lies.
+_paths: WeakKeyDictionary = WeakKeyDictionary()
 
 
 def stored(df: DataFrame, job: str) -> DataFrame:
@@ -16,7 +21,14 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     spark = df.sparkSession
     path = run_folder(spark, job)
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    table = spark.read.schema(df.schema).parquet(path)
+    _paths[table] = path
+    return table
+
+
+def discard(table: DataFrame) -> None:
+    """Delete the files of a table that ``stored`` returned, once nothing reads it any more."""
+    remove_folder(table.sparkSession, _paths.pop(table))
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
