@@ -94,8 +94,8 @@ def test_decontamination_equals_brute_force(spark):
 
 def test_proximity_finds_scattered_terms(spark):
     docs = spark.createDataFrame([(1, "common red x y blue z green common"), (2, "red " + "common " * 30 + "blue green")], "doc_id long, text string")
-    found = decontamination.proximity_matches(docs, spark.createDataFrame([("i", "green blue red common")], "item_id string, text string"), within=8)
-    assert {(r.item_id, r.doc_id) for r in found.collect()} == {("i", 1)}
+    found = decontamination.proximity_matches(docs, spark.createDataFrame([("i", "green blue red common"), ("unseen term", "green nowhere blue red"), ("none", "nowhere")], "item_id string, text string"), within=8)
+    assert {(r.item_id, r.doc_id) for r in found.collect()} == {("i", 1), ("unseen term", 1)}
 
 
 def test_repeated_passage_stays_once(spark):

@@ -129,13 +129,14 @@ def phrase_matches(index: DataFrame, items: DataFrame, window: int = WINDOW) ->
 def proximity_matches(docs: DataFrame, items: DataFrame, rarest: int = 3, within: int = 20) -> DataFrame:
     """(item_id, doc_id, pos): places where an item's rarest terms all stand within a few words, in any order.
 
-    Rarity is a term's count over all of ``docs``; items with fewer distinct terms use all they have.
+    Rarity is a term's count over all of ``docs``.  Terms that no document has are left out; items with
+    fewer other terms use all they have.
     """
     terms = word_values(items, "item_id").select("item_id", F.explode(F.array_distinct("terms")).alias("term")).distinct()
     postings = word_values(docs, "doc_id").select("doc_id", F.posexplode("terms").alias("pos", "term")).join(terms.select("term").distinct(), "term", "left_semi")
     counts = postings.groupBy("term").agg(F.count("*").alias("n"))
-    order = Window.partitionBy("item_id").orderBy(F.coalesce("n", F.lit(0)), "term")
-    chosen = terms.join(counts, "term", "left").withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= rarest)
+    order = Window.partitionBy("item_id").orderBy("n", "term")
+    chosen = terms.join(counts, "term").withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= rarest)
     chosen = chosen.select("item_id", "term", F.count("*").over(Window.partitionBy("item_id")).alias("wanted"))
     near = Window.partitionBy("item_id", "doc_id").orderBy("pos").rangeBetween(0, within - 1)
     both = chosen.join(postings, "term").withColumn("seen", F.size(F.collect_set("term").over(near)))
