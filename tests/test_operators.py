@@ -10,12 +10,13 @@ import math
 import random
 import statistics
 
+import numpy as np
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tickerflow.functions.columns import average_rank, full_frame, leading_day, rank_correlation
-from tickerflow.operators import bars, cross_section, diagnostics, drift, evaluation, features, indicators, news, portfolio, total_return
+from tickerflow.operators import bars, cross_section, diagnostics, drift, evaluation, features, forest, indicators, news, portfolio, total_return
 from tickerflow.operators import walk_forward as wf
 from tickerflow.sources import stage
 from tickerflow.sources.tables import PRICE_BARS
@@ -490,6 +491,19 @@ def test_forest_recovers_a_planted_signal(spark, tmp_path):
     assert min(test_dates) > folds[0].train_end
 
 
+def test_forests_of_many_folds_equal_those_grown_alone(spark):
+    rnd = random.Random(5)
+    rows = [(k, str(i), days(1)[0], float(i % 7), rnd.random(), float(i % 7 > 3) + k) for k in (0, 1) for i in range(300)]
+    table = spark.createDataFrame(rows, "forest int, ticker string, date date, a double, b double, target double")
+    settings = wf.ForestSettings(num_trees=5, max_depth=3, feature_subset_strategy="all")
+    both = forest.fit_forests(table, settings, ["a", "b"])
+    alone = forest.fit_forests(table.where("forest = 1"), settings, ["a", "b"])[1]
+    assert (both[1].threshold == alone.threshold).all() and (both[1].value == alone.value).all()
+    for k, fitted in both.items():
+        close_all(fitted.predict(np.array([[3.0, 0.5], [4.0, 0.5]])), [k, k + 1.0])
+        assert fitted.importance[0] > 0.99
+
+
 # ------------------------------------------------------------ diagnostics
 
 def test_acf_example(spark):
