@@ -506,6 +506,19 @@ def test_forests_of_many_folds_equal_those_grown_alone(spark):
 
 # ------------------------------------------------------------ diagnostics
 
+def test_rows_reach_the_node_that_a_walk_from_the_root_finds():
+    random = np.random.default_rng(5)
+    bins = random.integers(0, forest.BINS, (3, 1000)).astype(np.uint8)
+    feature, cut = random.integers(0, 3, 15).astype(np.uint8), random.integers(0, forest.BINS + 1, 15).astype(np.uint8)
+    for level in range(5):
+        found = forest._nodes(forest._above(bins), feature, cut, level)[:1000]
+        for row in range(1000):
+            node = 0
+            for _ in range(level):
+                node = 2 * node + 1 + int(bins[feature[node], row] > cut[node])
+            assert found[row] == node - ((1 << level) - 1)
+
+
 def test_acf_example(spark):
     df = spark.createDataFrame([("A", d, float(x)) for d, x in zip(days(5), [1, 2, 3, 4, 5])], "ticker string, date date, r double")
     got = [r.acf for r in diagnostics.volatility_acf(df, lags=2).orderBy("lag").collect()]
