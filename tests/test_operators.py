@@ -11,6 +11,7 @@ import random
 import statistics
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -580,6 +581,21 @@ def test_quintiles_of_six_rows(spark):
     assert got == {1: (1, 2, 0.5, 0.0), 2: (1, 1, 2.0, 0.0), 3: (1, 1, 3.0, 1.0), 4: (1, 1, 4.0, 1.0), 5: (1, 1, 5.0, 1.0)}
 
 
+def test_drift_counts_every_fold_in_one_sorted_pass_also_when_equal_values_span_batches():
+    # Day 1 trains fold 0; day 2 tests fold 0 and trains fold 1; day 3 tests fold 1; day 9 is in no window.
+    member = np.array([[[0, 0], [0, 0]], [[1, 0], [0, 0]], [[0, 1], [1, 0]], [[0, 0], [0, 1]], [[0, 0], [0, 0]]])
+    rows = [(1.0, 1, 2), (2.0, 1, 1), (2.0, 2, 1), (2.0, 9, 5), (3.0, 1, 1), (3.0, 2, 3), (3.0, 3, 1), (math.nan, 3, 1), (math.nan, 2, 2)]
+    totals = np.array([[[[4, 6], [6, 2]]]])
+    batches = [
+        pa.RecordBatch.from_pydict({"piece": [0] * len(part), "feature": [0] * len(part), "v": [r[0] for r in part], "day": [r[1] for r in part], "n": [r[2] for r in part]})
+        for part in (rows[:2], rows[2:5], rows[5:8], rows[8:])
+    ]
+    found = [row for batch in drift._differences(["x"], np.array([0, 1], np.int32), totals, member, 1)(iter(batches)) for row in batch.to_pylist()]
+    ks = {fold: max(r["ks"] for r in found if r["fold"] == fold) for fold in (0, 1)}
+    # Up to 2.0, fold 0 has 3 of 4 training and 1 of 6 test rows, and fold 1 has 1 of 6 and none of 2.
+    assert ks == {0: pytest.approx(3 / 4 - 1 / 6), 1: pytest.approx(1 / 6)}
+
+
 def test_drift_of_small_samples(spark):
     first, second = days(2)
     rows = [(first, v, z) for v, z in ((1.0, 0.0), (2.0, -0.0), (3.0, 0.0), (4.0, 0.0))] + [(second, v, -0.0) for v in (3.0, 4.0)]
