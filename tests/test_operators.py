@@ -581,6 +581,20 @@ def test_quintiles_of_six_rows(spark):
     assert got == {1: (1, 2, 0.5, 0.0), 2: (1, 1, 2.0, 0.0), 3: (1, 1, 3.0, 1.0), 4: (1, 1, 4.0, 1.0), 5: (1, 1, 5.0, 1.0)}
 
 
+def moves(df):
+    """How often rows are shuffled by a key."""
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+
+def test_features_are_ranked_in_one_shuffle_by_date(spark):
+    rows = [(d, float(i % 4), float(i), float(-i), 1.0) for d in days(3) for i in range(6)]
+    df = spark.createDataFrame(rows, "date date, target double, up double, down double, flat double")
+    daily = evaluation.daily_feature_ic(df, ("up", "down", "flat"), split=False)
+    assert moves(daily) == 1
+    got = {(r.feature, r.date): r.ic for r in daily.collect()}
+    assert len(got) == 9 and all(got["up", d] == -got["down", d] > 0 and got["flat", d] is None for d in days(3))
+
+
 def test_drift_counts_every_fold_in_one_sorted_pass_also_when_equal_values_span_batches():
     # Day 1 trains fold 0; day 2 tests fold 0 and trains fold 1; day 3 tests fold 1; day 9 is in no window.
     member = np.array([[[0, 0], [0, 0]], [[1, 0], [0, 0]], [[0, 1], [1, 0]], [[0, 0], [0, 1]], [[0, 0], [0, 0]]])
