@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tickerflow.functions.columns import average_rank, full_frame, leading_day, rank_correlation
 from tickerflow.operators import bars, cross_section, diagnostics, drift, evaluation, features, forest, indicators, news, portfolio, total_return
 from tickerflow.operators import walk_forward as wf
+from tickerflow.plans.portfolio import quintile_report
 from tickerflow.sources import stage
 from tickerflow.sources.tables import PRICE_BARS
 
@@ -595,6 +596,12 @@ def test_features_are_ranked_in_one_shuffle_by_date(spark):
     assert len(got) == 9 and all(got["up", d] == -got["down", d] > 0 and got["flat", d] is None for d in days(3))
 
 
+def test_quintile_report_reads_what_it_stored(spark):
+    rows = [("ABCDE"[i], D0, -float(i), float(i)) for i in range(5)]
+    report = quintile_report(spark.createDataFrame(rows, "ticker string, date date, prediction double, target_fwd_return double"))
+    assert moves(report) == 0 and {r.quintile: r.mean_return for r in report.collect()} == {i + 1: float(i) for i in range(5)}
+
+
 def test_drift_counts_every_fold_in_one_sorted_pass_also_when_equal_values_span_batches():
     # Day 1 trains fold 0; day 2 tests fold 0 and trains fold 1; day 3 tests fold 1; day 9 is in no window.
     member = np.array([[[0, 0], [0, 0]], [[1, 0], [0, 0]], [[0, 1], [1, 0]], [[0, 0], [0, 1]], [[0, 0], [0, 0]]])

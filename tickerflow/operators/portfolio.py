@@ -390,9 +390,10 @@ def quintile_returns(picks: DataFrame, parts: int = 5) -> DataFrame:
     Returns quintile, dates, rows, mean_return (each date counts equally) and hit_rate (share of dates
     on which the fifth beats all of the date's rows).
     """
-    dates = picks.groupBy("date").agg(F.count("*").alias("m"), F.avg("target_fwd_return").alias("all")).where(F.col("m") >= parts)
+    own = Window.partitionBy("date")
+    rows = picks.select("date", "daily_rank", "target_fwd_return", F.count("*").over(own).alias("m"), F.avg("target_fwd_return").over(own).alias("all")).where(F.col("m") >= parts)
     quintile = (F.floor(parts * (F.col("daily_rank") - 1) / F.col("m")) + 1).cast("int")
-    daily = picks.join(dates, "date").groupBy("date", "all", quintile.alias("quintile")).agg(F.count("*").alias("n"), F.avg("target_fwd_return").alias("mean"))
+    daily = rows.groupBy("date", "all", quintile.alias("quintile")).agg(F.count("*").alias("n"), F.avg("target_fwd_return").alias("mean"))
     return daily.groupBy("quintile").agg(
         F.count("*").alias("dates"),
         F.sum("n").alias("rows"),

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tickerflow.operators import indicators as ind
 from tickerflow.operators import portfolio as ops
 from tickerflow.plans import inputs
-from tickerflow.sources.stage import write_table
+from tickerflow.sources.stage import materialize, run_folder, write_table
 
 log = logging.getLogger(__name__)
 
@@ -60,7 +60,8 @@ def backtest_job(spark: SparkSession, predictions: DataFrame, out_dir: str, top_
 
 def quintile_report(predictions: DataFrame) -> DataFrame:
     """Next-day return by fifth of the predictions; logs how far the top fifth is above the bottom one."""
-    quintiles = ops.quintile_returns(ops.top_picks(predictions))
+    spark = predictions.sparkSession
+    quintiles = materialize(spark, ops.quintile_returns(ops.top_picks(predictions)), os.path.join(run_folder(spark, "quintile_returns"), "quintiles"))
     mean = {row["quintile"]: row["mean_return"] for row in quintiles.collect()}
     if mean:
         log.info("top quintile minus bottom quintile: %.6f a day", mean[1] - mean[5])
