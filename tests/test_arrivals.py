@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from tests.conftest import assert_same_rows
 from tickerflow import FEATURES
-from tickerflow.operators import features, news
+from tickerflow.operators import features, news, point_in_time
 from tickerflow.operators.bars import clean_panel, current_bars
 from tickerflow.operators.history import bar_history, bars_as_of, merge_history
+from tickerflow.operators.indicators import with_time_series_features
 from tickerflow.operators.point_in_time import known_sentiment, point_in_time_features
 from tickerflow.operators.upsert import merge_bars, read_current_bars
 from tickerflow.sources.csv_files import read_csv, write_csv
@@ -78,6 +79,14 @@ def test_each_date_sees_what_had_arrived(spark, feeds):
         assert_same_rows(got[got["date"] == day], expected.toPandas(), ["ticker"], rel=1e-9)
 
 
+def test_a_restated_history_passes_on_no_more_rows_than_its_dates_need(spark, monkeypatch):
+    bars, passed = spark.createDataFrame(made_up_bars(days=120), PRICE_BARS), []
+    monkeypatch.setattr(point_in_time, "with_time_series_features", lambda rows: passed.append(rows) or with_time_series_features(rows))
+    own = point_in_time.known_returns(bars).count()
+    histories = passed[0].select("ticker").distinct().count()
+    assert histories > 20 and own < passed[0].count() <= own + 20 * histories
+
+
 def test_updates_survive_stops_equal_stamps_and_withdrawn_prices(spark, feeds, tmp_path, monkeypatch):
     bars, heads, lexicon, modifiers = feeds
     landed, state = tmp_path / "landed", str(tmp_path / "state")

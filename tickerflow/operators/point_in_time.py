@@ -13,17 +13,20 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerflow import FEATURES
+from tickerflow.functions.columns import by_ticker
 from tickerflow.operators import news
 from tickerflow.operators.bars import PRICE_COLUMNS, clean_panel, with_bar_day
 from tickerflow.operators.cross_section import with_cross_sectional_z
 from tickerflow.operators.features import FEATURE_MATRIX_COLUMNS, fill_neutral_sentiment, join_sentiment, with_interactions
-from tickerflow.operators.indicators import with_time_series_features
+from tickerflow.operators.indicators import with_macd, with_time_series_features
 
 #: From a date's midnight (UTC) to its cut-off.
 CUT_OFF_HOURS = 36
 HOUR, DAY = 3_600_000_000, 86_400_000_000
 NOT_KNOWN_YET = ("target_fwd_return", "target")
 FOREVER = "9999-12-31"
+#: Features of a row use no more rows before it, but for the exponential averages.
+LOOK_BACK = 20
 
 
 def first_seen(arrived: str) -> Column:
@@ -48,23 +51,29 @@ def bar_versions(bars: DataFrame) -> DataFrame:
 def restated_panels(versions: DataFrame) -> DataFrame:
     """The raw panel of each ticker's history, once for each span of dates that sees the same one.
 
-    ``first`` and ``end`` (exclusive) bound the span; ``history`` names it.  Rows grow with a ticker's
-    late and corrected bars, never with the number of dates.
+    ``history`` names the span: its first date, then the ticker.  Rows grow with a ticker's late and
+    corrected bars, never with the number of dates.
     """
     restated = versions.where("seen > date").select("ticker", F.col("seen").alias("first"))
     begun = versions.select("ticker", F.lit("0001-01-01").cast("date").alias("first"))
     spans = restated.unionByName(begun).distinct()
     spans = spans.withColumn("end", F.lead("first", 1, FOREVER).over(Window.partitionBy("ticker").orderBy("first")).cast("date"))
     seen = versions.join(spans, "ticker").where("seen < end AND until >= end")
-    return seen.select(F.concat(F.date_format("first", "yyyy-MM-dd"), "ticker").alias("history"), "first", "end", "date", *PRICE_COLUMNS, "volume")
+    return seen.select(F.concat(F.date_format("first", "yyyy-MM-dd"), "ticker").alias("history"), "date", *PRICE_COLUMNS, "volume")
 
 
 def known_returns(bars: DataFrame) -> DataFrame:
-    """The clean panel's rows with their time-series features, each as its own date's cut-off shows it."""
-    panels = restated_panels(bar_versions(bars))
-    rows = with_time_series_features(clean_panel(panels.withColumnRenamed("history", "ticker")))
-    spans = panels.select(F.col("history").alias("ticker"), "first", "end").distinct()
-    own = rows.join(spans, "ticker").where("date >= first AND date < end").drop("first", "end")
+    """The clean panel's rows with their time-series features, each as its own date's cut-off shows it.
+
+    Exponential averages take a span's whole history.  All other features look back ``LOOK_BACK`` rows
+    at most, so only so many rows before the span's own dates go on to them.
+    """
+    panel = clean_panel(restated_panels(bar_versions(bars)).withColumnRenamed("history", "ticker"))
+    first = F.substring("ticker", 1, 10).cast("date")
+    needed = F.coalesce(F.lead("date", LOOK_BACK).over(by_ticker()) >= first, F.lit(True))
+    rows = with_macd(panel.withColumn("needed", needed)).where("needed").drop("needed")
+    # A history ends before the next span begins, so it has no dates after its own.
+    own = with_time_series_features(rows).where(F.col("date") >= first)
     return own.withColumn("ticker", F.substring("ticker", 11, 1 << 30))
 
 
