@@ -506,6 +506,19 @@ def test_forests_of_many_folds_equal_those_grown_alone(spark):
         assert fitted.importance[0] > 0.99
 
 
+def test_sums_of_a_forest_with_one_part_stay_there(spark, monkeypatch):
+    rnd = random.Random(6)
+    rows = [(0, str(i), days(1)[0], rnd.random(), rnd.random(), rnd.random()) for i in range(300)]
+    table = spark.createDataFrame(rows, "forest int, ticker string, date date, a double, b double, target double")
+    settings = wf.ForestSettings(num_trees=5, max_depth=3)
+    with monkeypatch.context() as spread:
+        spread.setattr(forest, "_parts", lambda rows: {0: (0, 3)})
+        expected = forest.fit_forests(table, settings, ["a", "b"])[0]
+    monkeypatch.setattr(type(table.groupBy("forest")), "applyInArrow", lambda *_: pytest.fail("the sums were moved"))
+    got = forest.fit_forests(table, settings, ["a", "b"])[0]
+    assert (got.threshold == expected.threshold).all() and (got.value == expected.value).all()
+
+
 # ------------------------------------------------------------ diagnostics
 
 def test_rows_reach_the_node_that_a_walk_from_the_root_finds():
